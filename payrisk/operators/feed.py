@@ -29,3 +29,21 @@ def dedupe_transactions(txns: DataFrame) -> DataFrame:
 def admitted_transactions(txns: DataFrame) -> DataFrame:
     """First deliveries with status ``success`` and amount above zero."""
     return dedupe_transactions(txns).where(is_admitted())
+
+
+def first_deliveries_where(txns: DataFrame, cond) -> DataFrame:
+    """First deliveries satisfying ``cond``, without deduplicating the whole feed.
+
+    The ids of deliveries matching ``cond`` are found first (a pushed-down
+    scan), the feed is reduced to those ids with a semi join, and only then
+    deduplicated; the condition is re-applied to the chosen delivery, so a
+    transaction whose first delivery fails ``cond`` stays out.
+    """
+    ids = txns.where(cond).select("transaction_id").distinct()
+    return dedupe_transactions(txns.join(ids, "transaction_id", "left_semi")).where(cond)
+
+
+def first_deliveries_of(txns: DataFrame, ids: DataFrame) -> DataFrame:
+    """First deliveries of the transactions named in ``ids.transaction_id``."""
+    wanted = ids.select("transaction_id").distinct()
+    return dedupe_transactions(txns.join(wanted, "transaction_id", "left_semi"))

@@ -299,3 +299,41 @@ def score_transactions(txns: DataFrame, merchants: DataFrame,
                        params: RuleParams = DEFAULTS) -> DataFrame:
     """Total risk score and ordered rule labels of every admitted transaction."""
     return score_admitted(admitted_transactions(txns), merchants, params)
+
+
+def threshold_sensitivity(scored: DataFrame, flags: DataFrame, *, step: int = 5,
+                          top: int = 120) -> DataFrame:
+    """Transactions at or above each candidate threshold, and how many have no alert.
+
+    Scores are first counted per distinct (score, has alert) pair, a table of
+    at most a few hundred rows, and only then spread over the thresholds they
+    reach.
+    """
+    flagged_ids = flags.select("transaction_id").distinct().withColumn("_flagged", F.lit(True))
+    per_score = (scored.join(flagged_ids, "transaction_id", "left")
+                 .groupBy("total_risk_score", F.col("_flagged").isNotNull().alias("flagged"))
+                 .agg(F.count(F.lit(1)).alias("n")))
+    reach = F.least(F.col("total_risk_score"), F.lit(top))
+    spread = (per_score.where(F.col("total_risk_score") >= step)
+              .select(F.explode(F.sequence(F.lit(step), reach - (reach % step), F.lit(step)))
+                      .alias("threshold"), "flagged", "n")
+              .groupBy("threshold")
+              .agg(F.sum("n").alias("transactions"),
+                   F.sum(F.when(~F.col("flagged"), F.col("n")).otherwise(0)).alias("unflagged")))
+    spark = scored.sparkSession
+    thresholds = spark.range(step, top + 1, step).select(F.col("id").cast("int").alias("threshold"))
+    return (thresholds.join(spread, "threshold", "left")
+            .select("threshold",
+                    F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"),
+                    F.coalesce("unflagged", F.lit(0)).cast("long").alias("unflagged")))
+
+
+def rule_hit_daily_counts(txns: DataFrame, merchants: DataFrame,
+                          params: RuleParams = DEFAULTS) -> DataFrame:
+    """Hits per UTC day of ``txn_time`` and scoring rule."""
+    scored = rule_scores_of(admitted_transactions(txns), merchants, params)
+    labels = F.array_compact(F.array(*[F.when(F.col(SCORE_COLUMNS[r]) > 0, F.lit(r))
+                                       for r in RULE_ORDER]))
+    return (scored.select(F.to_date("txn_time").alias("day"),
+                          F.explode(labels).alias("rule_triggered"))
+            .groupBy("day", "rule_triggered").agg(F.count(F.lit(1)).alias("hits")))

@@ -9,9 +9,12 @@ Parameters that the underlying operators take (thresholds, time ranges,
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payrisk.operators import feed, rules
+from payrisk.operators import accounts, alerts, arrival, feed, integrity, lookups, reports, rules
 from payrisk.sources.tables import Tables
 
 
@@ -70,3 +73,146 @@ def dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_table(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).txns
+
+
+# --- defaults derived from the data ---------------------------------------------------
+
+def feed_as_of(txns: DataFrame):
+    """The feed's latest arrival: the instant a job over the whole feed runs "as of"."""
+    return txns.agg(F.max("received_at").alias("m")).first()["m"]
+
+
+def feed_time_span(txns: DataFrame):
+    """``(earliest txn_time, latest txn_time + 1 µs)``: a range holding every transaction."""
+    row = txns.agg(F.min("txn_time").alias("lo"), F.max("txn_time").alias("hi")).first()
+    return row["lo"], row["hi"] + dt.timedelta(microseconds=1)
+
+
+def busiest_account(txns: DataFrame) -> int:
+    """The account with the most feed rows (lowest id on ties)."""
+    row = (txns.groupBy("account_id").count()
+           .orderBy(F.col("count").desc(), F.col("account_id").asc()).first())
+    return int(row["account_id"])
+
+
+# --- alerts ---------------------------------------------------------------------------
+
+def exclude_reviewed(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return alerts.exclude_reviewed(t.txns, t.fraud_flags)
+
+
+def new_fraud_flags(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    scored = rules.score_transactions(t.txns, t.merchants)
+    return alerts.new_fraud_flags(scored, t.fraud_flags, feed_as_of(t.txns))
+
+
+def threshold_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return rules.threshold_sensitivity(rules.score_transactions(t.txns, t.merchants),
+                                       t.fraud_flags)
+
+
+def rule_hit_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return rules.rule_hit_daily_counts(t.txns, t.merchants)
+
+
+def arrival_check(spark: SparkSession, folder: str) -> DataFrame:
+    return arrival.arrival_check(feed.admitted_transactions(Tables(spark, folder).txns))
+
+
+# --- reports and lookups --------------------------------------------------------------
+
+def high_risk_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.high_risk_transactions(t.fraud_flags, t.txns, t.accounts, t.customers,
+                                          t.merchants)
+
+
+def fraud_by_merchant_category(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.fraud_by_merchant_category(t.fraud_flags, t.txns, t.merchants)
+
+
+def customer_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.customer_risk_profile(t.customers, t.accounts, t.txns, t.fraud_flags)
+
+
+def daily_fraud_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_fraud_trend(Tables(spark, folder).fraud_flags)
+
+
+def monthly_fraud_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.monthly_fraud_summary(t.fraud_flags, t.txns, t.merchants)
+
+
+def review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.review_queue(t.fraud_flags, t.txns, t.accounts, t.customers, t.merchants)
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.approx_amount_quantiles(feed.admitted_transactions(t.txns), t.merchants)
+
+
+def flags_for_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of every transaction in the feed."""
+    t = Tables(spark, folder)
+    return lookups.flags_for_transactions(t.fraud_flags, t.txns.select("transaction_id"))
+
+
+def unreviewed_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.unreviewed_flags(Tables(spark, folder).fraud_flags)
+
+
+def transactions_between(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction of the feed's time span, newest first."""
+    t = Tables(spark, folder)
+    start, end = feed_time_span(t.txns)
+    return lookups.transactions_between(t.txns, start, end)
+
+
+def account_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest account's whole admitted history, in time order."""
+    t = Tables(spark, folder)
+    start, end = feed_time_span(t.txns)
+    return lookups.account_history(t.txns, busiest_account(t.txns), start, end)
+
+
+# --- validation -----------------------------------------------------------------------
+
+CHECKED_TABLES = ["customers", "accounts", "merchants", "txns", "fraud_flags"]
+
+
+def _checked(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    t = Tables(spark, folder)
+    return {name: getattr(t, name) for name in CHECKED_TABLES}
+
+
+def check_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.check_rows(_checked(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.check_unique(_checked(spark, folder))
+
+
+def check_references(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.check_references(_checked(spark, folder))
+
+
+# --- accounts -------------------------------------------------------------------------
+
+def update_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return accounts.update_accounts(t.accounts, t.account_updates, t.customers)
+
+
+def audit_account_changes(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return accounts.audit_account_changes(t.accounts, t.account_updates, t.customers)
