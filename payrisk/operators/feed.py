@@ -40,10 +40,12 @@ def first_deliveries_where(txns: DataFrame, cond) -> DataFrame:
     transaction whose first delivery fails ``cond`` stays out.
     """
     ids = txns.where(cond).select("transaction_id").distinct()
-    return dedupe_transactions(txns.join(ids, "transaction_id", "left_semi")).where(cond)
+    reduced = txns.join(ids, "transaction_id", "left_semi").select(*txns.columns)
+    return dedupe_transactions(reduced).where(cond)
 
 
 def first_deliveries_of(txns: DataFrame, ids: DataFrame) -> DataFrame:
     """First deliveries of the transactions named in ``ids.transaction_id``."""
     wanted = ids.select("transaction_id").distinct()
-    return dedupe_transactions(txns.join(wanted, "transaction_id", "left_semi"))
+    return dedupe_transactions(txns.join(wanted, "transaction_id", "left_semi")
+                               .select(*txns.columns))
