@@ -216,3 +216,8 @@ def update_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def audit_account_changes(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return accounts.audit_account_changes(t.accounts, t.account_updates, t.customers)
+
+
+def validate_store_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Violation counts per table, column and kind over the five stored tables."""
+    return integrity.violation_summary(integrity.all_violations(_checked(spark, folder)))
