@@ -14,8 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import uuid
+
 from payrisk.operators import accounts, alerts, arrival, feed, integrity, lookups, reports, rules
-from payrisk.sources.tables import Tables
+from payrisk.plans import store_jobs
+from payrisk.sources.store import Store, shared_work_root
+from payrisk.sources.tables import Tables, load_table as read_table, table_path, use_utc
 
 
 def velocity_abuse(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +76,7 @@ def dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).txns
+    return read_table(spark, folder, "txns")
 
 
 # --- defaults derived from the data ---------------------------------------------------
@@ -218,6 +222,98 @@ def audit_account_changes(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.audit_account_changes(t.accounts, t.account_updates, t.customers)
 
 
-def validate_store_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Violation counts per table, column and kind over the five stored tables."""
-    return integrity.violation_summary(integrity.all_violations(_checked(spark, folder)))
+# --- jobs that write: each runs on a fresh store started from the folder ---------------
+
+def _store(spark: SparkSession, folder: str, tables: list[str], name: str) -> Store:
+    use_utc(spark)
+    store = Store.fresh(spark, name)
+    for t in tables:
+        store.seed(t, table_path(folder, t))
+    return store
+
+
+SCAN_TABLES = ["txns", "merchants", "fraud_flags"]
+REPORT_TABLES = ["txns", "merchants", "fraud_flags", "accounts", "customers"]
+
+
+def risk_engine_flags(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder, SCAN_TABLES, "risk-engine")
+    return store_jobs.risk_engine_flags(store, feed_as_of(store.read("txns")))
+
+
+def flag_and_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the feed, append new alerts, then list high-risk alerts with context."""
+    store = _store(spark, folder, REPORT_TABLES, "flag-and-report")
+    store_jobs.risk_engine_flags(store, feed_as_of(store.read("txns")))
+    return reports.high_risk_transactions(store.read("fraud_flags"), store.read("txns"),
+                                          store.read("accounts"), store.read("customers"),
+                                          store.read("merchants"))
+
+
+def fraud_scan(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder, SCAN_TABLES, "fraud-scan")
+    appended, _ = store_jobs.fraud_scan(store, feed_as_of(store.read("txns")))
+    return appended
+
+
+def scan_log_entry(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder, SCAN_TABLES, "scan-log")
+    store_jobs.fraud_scan(store, feed_as_of(store.read("txns")))
+    return store.read("scan_log")
+
+
+def rescan_after_review(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder, SCAN_TABLES + ["flag_reviews"], "rescan")
+    appended, _ = store_jobs.rescan_after_review(store, feed_as_of(store.read("txns")))
+    return appended
+
+
+def apply_flag_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder, ["fraud_flags", "flag_reviews"], "reviews")
+    return store_jobs.apply_flag_reviews(store)
+
+
+def refresh_fraud_summary(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder, SCAN_TABLES, "summary")
+    return store_jobs.refresh_fraud_summary(store)
+
+
+def nightly_scan_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder, SCAN_TABLES, "nightly")
+    return store_jobs.nightly_scan_and_refresh(store, feed_as_of(store.read("txns")))
+
+
+def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder, ["accounts", "merchants"], "ingest")
+    return store_jobs.ingest_transactions(store, read_table(spark, folder, "txns"))
+
+
+def append_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Try to insert the whole feed into an empty transaction store."""
+    store = _store(spark, folder, ["accounts", "merchants"], "append")
+    return store_jobs.append_rows(store, "txns", Tables(spark, folder).txns)
+
+
+def delete_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete the busiest account's last 30 days of transactions, with their alerts."""
+    store = _store(spark, folder, ["txns", "fraud_flags"], "delete-txns")
+    txns = store.read("txns")
+    _, end = feed_time_span(txns)
+    after = end - dt.timedelta(days=30)
+    return store_jobs.delete_transactions(store, [busiest_account(txns)], after)
+
+
+def delete_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Request deletion of every customer; returns the accounts that block it."""
+    store = _store(spark, folder, ["customers", "accounts", "txns"], "delete-customers")
+    return store_jobs.delete_customers(store, store.read("customers").select("customer_id"))
+
+
+def cluster_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    target = f"{shared_work_root(spark)}/payrisk/clustered-{uuid.uuid4().hex[:12]}"
+    return store_jobs.cluster_transactions(read_table(spark, folder, "txns"), target)
+
+
+def validate_store(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder, CHECKED_TABLES, "validate")
+    return store_jobs.validate_store(store, CHECKED_TABLES)
