@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from payrisk.sources.schema import SCHEMAS
 
 
-class _FS:
+class HadoopFiles:
     def __init__(self, spark: SparkSession):
         self.jvm = spark.sparkContext._jvm
         self.conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -79,7 +79,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs = _FS(spark)
+        self._fs = HadoopFiles(spark)
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "store") -> "Store":
@@ -104,8 +104,11 @@ class Store:
         return self.version(table) > 0
 
     def publish(self, table: str, parts: list[str], partitioned_by: str | None = None,
-                expected_version: int | None = None) -> int:
-        """Make ``parts`` the table's content in one step; returns the new version."""
+                expected_version: int | None = None, meta: dict | None = None) -> int:
+        """Make ``parts`` the table's content in one step; returns the new version.
+
+        ``meta`` is stored with the version (e.g. the stream batch that made it).
+        """
         current = self.version(table)
         if expected_version is not None and current != expected_version:
             raise RuntimeError(f"{table} changed during the job (version {current})")
@@ -113,7 +116,7 @@ class Store:
         self._fs.mkdirs(self._versions_dir(table))
         self._fs.write_new(f"{self._versions_dir(table)}/{nxt}.json",
                            json.dumps({"version": nxt, "parts": parts,
-                                       "partitioned_by": partitioned_by}))
+                                       "partitioned_by": partitioned_by, "meta": meta or {}}))
         return nxt
 
     # -- reads ---------------------------------------------------------------------------
@@ -162,11 +165,12 @@ class Store:
                      expected_version=m["version"])
         return part
 
-    def replace(self, table: str, df: DataFrame, partition_by: str | None = None) -> str:
+    def replace(self, table: str, df: DataFrame, partition_by: str | None = None,
+                meta: dict | None = None) -> str:
         """Replace the table's content with ``df``; readers see old or new, never a mix."""
         m = self.manifest(table)
         part = self.write_part(table, df, partition_by)
-        self.publish(table, [part], partition_by, expected_version=m["version"])
+        self.publish(table, [part], partition_by, expected_version=m["version"], meta=meta)
         return part
 
     def read_part(self, table: str, part: str) -> DataFrame:
