@@ -135,12 +135,12 @@ def refresh_fraud_summary(store: Store) -> DataFrame:
                                             store.read("merchants"))
     m = store.manifest(SUMMARY_TABLE)
     part = store.write_part(SUMMARY_TABLE, summary.coalesce(1))
-    written = store.spark.read.parquet(part)
+    written = store.read_part(SUMMARY_TABLE, part)
     dupes = written.groupBy("month", "merchant_category").count().where(F.col("count") > 1)
     if dupes.limit(1).count():
         raise RuntimeError("summary keys (month, merchant_category) are not unique; not published")
     store.publish(SUMMARY_TABLE, [part], expected_version=m["version"])
-    return store.spark.read.parquet(part)
+    return store.read_part(SUMMARY_TABLE, part)
 
 
 def nightly_scan_and_refresh(store: Store, as_of: dt.datetime) -> DataFrame:
@@ -210,7 +210,7 @@ def append_rows(store: Store, table: str, rows: DataFrame) -> DataFrame:
     problems = (_txn_violations(rows, store.read("accounts"), store.read("merchants"))
                 .unionByName(uniq).distinct())
     problem_rows = store.write_part("append_problems", problems)
-    found = store.spark.read.parquet(problem_rows)
+    found = store.read_part("append_problems", problem_rows)
     if found.limit(1).count() == 0:
         store.append("txns", rows.withColumn("txn_date", F.to_date("txn_time")),
                      partition_by="txn_date")
@@ -256,7 +256,7 @@ def delete_customers(store: Store, customer_ids: list[str] | DataFrame) -> DataF
     blockers = (theirs.join(used, "account_id", "left_semi")
                 .select("customer_id", "account_id"))
     found_part = store.write_part("delete_blockers", blockers)
-    found = store.spark.read.parquet(found_part)
+    found = store.read_part("delete_blockers", found_part)
     if found.limit(1).count() == 0:
         c_part = store.write_part("customers",
                                   store.read("customers").join(ids, "customer_id", "left_anti"))
@@ -290,4 +290,4 @@ def validate_store(store: Store, tables: list[str]) -> DataFrame:
     """Write every violation of the given tables as a report table; return counts per kind."""
     found = integrity.all_violations({t: store.read(t) for t in tables})
     part = store.replace(VIOLATION_REPORT, found)
-    return integrity.violation_summary(store.spark.read.parquet(part))
+    return integrity.violation_summary(store.read_part(VIOLATION_REPORT, part))

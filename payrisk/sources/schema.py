@@ -79,6 +79,13 @@ VIOLATIONS = _struct(
     ("violation", _S),
 )
 
+MONTHLY_SUMMARY = _struct(
+    ("month", _TS), ("merchant_category", _S), ("total_flags", _L),
+    ("total_flagged_amount", T.DecimalType(25, 2)), ("average_risk_score", T.DecimalType(16, 2)),
+)
+
+BLOCKERS = _struct(("customer_id", _S), ("account_id", _L))
+
 SCHEMAS: dict[str, T.StructType] = {
     "customers": CUSTOMERS,
     "accounts": ACCOUNTS,
@@ -89,6 +96,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "flag_reviews": FLAG_REVIEWS,
     "audit_log": AUDIT_LOG,
     "scan_log": SCAN_LOG,
+    # Tables the jobs write besides the seven above.
+    "txns_quarantine": VIOLATIONS,
+    "violation_report": VIOLATIONS,
+    "append_problems": VIOLATIONS,
+    "fraud_summary": MONTHLY_SUMMARY,
+    "delete_blockers": BLOCKERS,
 }
 
 # First column of each table: the primary key used as ``record_key`` in reports.

@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payrisk.sources.schema import SCHEMAS
 
@@ -127,9 +128,14 @@ class Store:
             if schema is None:
                 raise KeyError(f"no table {table} in {self.root}")
             return self.spark.createDataFrame([], schema)
-        if m.get("partitioned_by"):
+        partition = m.get("partitioned_by")
+        if partition:
             # Each partitioned part is its own root: read them one by one.
-            frames = [self.spark.read.option("basePath", p).parquet(p) for p in m["parts"]]
+            reader = self.spark.read
+            if schema is not None:
+                reader = reader.schema(T.StructType(
+                    schema.fields + [T.StructField(partition, T.DateType(), True)]))
+            frames = [reader.option("basePath", p).parquet(p) for p in m["parts"]]
             df = frames[0]
             for other in frames[1:]:
                 df = df.unionByName(other)
@@ -175,7 +181,8 @@ class Store:
 
     def read_part(self, table: str, part: str) -> DataFrame:
         schema = SCHEMAS.get(table)
-        df = self.spark.read.parquet(part)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        df = reader.parquet(part)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         return df
