@@ -23,6 +23,10 @@ from pyspark.sql import types as T
 
 from payrisk.functions.columns import DAY, HOUR, MINUTE, labels_joined, micros
 from payrisk.operators.feed import admitted_transactions
+from payrisk.operators.sliced import sliced_features
+
+# Most hot accounts one job splits; their ids are held on the driver.
+MAX_HOT_ACCOUNTS = 100_000
 
 VELOCITY = "VELOCITY ABUSE"
 AMOUNT = "AMOUNT ANOMALY"
@@ -60,6 +64,10 @@ class RuleParams:
     round_at_least: int = 3
     amount_time_window: int = 30 * DAY
     weights: dict = field(default_factory=lambda: dict(DEFAULT_WEIGHTS))
+    # Accounts with at least this many feed rows are split by time slices of
+    # ``slice_span`` across tasks instead of being windowed in one task.
+    hot_account_rows: int = 1_000_000
+    slice_span: int = HOUR
 
 
 DEFAULTS = RuleParams()
@@ -98,15 +106,21 @@ def flagged_merchant_ids(merchants: DataFrame) -> DataFrame:
     return merchants.where(F.col("is_flagged")).select("merchant_id", F.lit(True).alias("_at_flagged"))
 
 
-def rule_inputs(admitted: DataFrame, merchants: DataFrame | None,
-                params: RuleParams = DEFAULTS) -> DataFrame:
-    """Every window value any rule needs, per admitted transaction.
+def hot_accounts(txns: DataFrame, params: RuleParams = DEFAULTS) -> list[int]:
+    """Accounts with at least ``hot_account_rows`` rows in the feed.
 
-    Unused columns are pruned by Catalyst, so callers that project a few
-    features only pay for those windows.  Without ``merchants`` no row is at a
-    watch-listed merchant.
+    One aggregate over ``account_id`` with map-side combining; the result has
+    at most ``rows / hot_account_rows`` ids.
     """
-    p = params
+    found = (txns.groupBy("account_id").count()
+             .where(F.col("count") >= params.hot_account_rows)
+             .select("account_id").limit(MAX_HOT_ACCOUNTS + 1).collect())
+    if len(found) > MAX_HOT_ACCOUNTS:
+        raise ValueError("too many hot accounts; raise hot_account_rows")
+    return sorted(int(r["account_id"]) for r in found if r["account_id"] is not None)
+
+
+def _prepared(admitted: DataFrame, merchants: DataFrame | None, p: RuleParams) -> DataFrame:
     rows = admitted.select("transaction_id", "account_id", "merchant_id", "amount",
                            "txn_time", "location_city")
     if merchants is None:
@@ -116,23 +130,55 @@ def rule_inputs(admitted: DataFrame, merchants: DataFrame | None,
         # measured size is under the broadcast threshold and shuffles otherwise.
         rows = (rows.join(flagged_merchant_ids(merchants), "merchant_id", "left")
                 .withColumn("_at_flagged", F.coalesce(F.col("_at_flagged"), F.lit(False))))
-    rows = (rows.withColumn("_us", micros("txn_time"))
+    return (rows.withColumn("_us", micros("txn_time"))
             .withColumn("_is_round", (F.col("amount") % F.lit(p.round_unit)) == 0))
+
+
+def rule_inputs(admitted: DataFrame, merchants: DataFrame | None,
+                params: RuleParams = DEFAULTS, *, hot: list[int] | None = None) -> DataFrame:
+    """Every window value any rule needs, per admitted transaction.
+
+    Unused columns are pruned by Catalyst, so callers that project a few
+    features only pay for those windows.  Without ``merchants`` no row is at a
+    watch-listed merchant.  Accounts in ``hot`` are computed slice by slice
+    (:mod:`payrisk.operators.sliced`) with identical results.
+    """
+    rows = _prepared(admitted, merchants, params)
+    if not hot:
+        return _account_windows(rows, params)
+    # The hot list is bounded by hot_accounts(), so broadcasting it is safe.
+    hot_ids = F.broadcast(admitted.sparkSession.createDataFrame(
+        [(h,) for h in hot], "account_id long"))
+    normal = rows.join(hot_ids, "account_id", "left_anti")
+    busy = rows.join(hot_ids, "account_id", "left_semi")
+    return (_account_windows(normal, params)
+            .unionByName(sliced_features(busy, params, params.slice_span)))
+
+
+def _account_windows(rows: DataFrame, params: RuleParams) -> DataFrame:
+    """Per-account windows: one shuffle on ``account_id`` and one sort."""
+    p = params
     ordered = _by_time(True)
     prior = ordered.rowsBetween(-p.amount_rows, -1)
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     located = F.when(F.col("location_city").isNotNull(),
                      F.struct(F.col("_us").alias("us"), F.col("location_city").alias("city")))
-    return rows.select(
-        "transaction_id", "account_id", "merchant_id", "amount", "txn_time", "location_city",
-        "_us", "_at_flagged", "_is_round",
-        trailing_count(F.lit(True), p.velocity_window).alias("count_10m"),
+    # Row-ordered features first: their sort on (account, time, id) also
+    # serves the range frames below, which need (account, time) only.
+    by_row = rows.select(
+        "*",
         F.count(F.lit(1)).over(prior).cast("int").alias("prior_count"),
         F.sum("amount").over(prior).alias("prior_sum"),
         F.lag("location_city").over(ordered).alias("prev_city"),
         F.lag("txn_time").over(ordered).alias("prev_time"),
         F.lag("_us").over(ordered).alias("_prev_us"),
         F.last(located, ignorenulls=True).over(earlier).alias("_prev_located"),
+    )
+    return by_row.select(
+        "transaction_id", "account_id", "merchant_id", "amount", "txn_time", "location_city",
+        "_us", "_at_flagged", "_is_round",
+        trailing_count(F.lit(True), p.velocity_window).alias("count_10m"),
+        "prior_count", "prior_sum", "prev_city", "prev_time", "_prev_us", "_prev_located",
         F.when(F.col("_at_flagged"),
                trailing_count(F.col("_at_flagged"), p.merchant_window))
         .alias("flagged_merchant_count_7d"),
@@ -153,7 +199,9 @@ FEATURE_COLUMNS = ["transaction_id", "account_id", "amount", "txn_time", "locati
 
 def risk_features(txns: DataFrame, merchants: DataFrame, params: RuleParams = DEFAULTS) -> DataFrame:
     """Per admitted transaction, the window features the six scoring rules read."""
-    return rule_inputs(admitted_transactions(txns), merchants, params).select(*FEATURE_COLUMNS)
+    inputs = rule_inputs(admitted_transactions(txns), merchants, params,
+                         hot=hot_accounts(txns, params))
+    return inputs.select(*FEATURE_COLUMNS)
 
 
 # --- rule conditions over rule_inputs -------------------------------------------------
@@ -207,7 +255,7 @@ def _hits(inputs: DataFrame, cond: Column, label: str) -> DataFrame:
 def _standalone(txns: DataFrame, merchants: DataFrame | None, label: str,
                 params: RuleParams) -> DataFrame:
     admitted = admitted_transactions(txns)
-    return _hits(rule_inputs(admitted, merchants, params),
+    return _hits(rule_inputs(admitted, merchants, params, hot=hot_accounts(txns, params)),
                  standalone_conditions(params)[label], label)
 
 
@@ -244,13 +292,15 @@ def round_amount_clustering(txns: DataFrame, params: RuleParams = DEFAULTS) -> D
 
 def amount_anomaly_by_time(txns: DataFrame, params: RuleParams = DEFAULTS) -> DataFrame:
     """Amount above three times the mean over the preceding 30 days (same instant excluded)."""
-    inputs = rule_inputs(admitted_transactions(txns), None, params)
+    inputs = rule_inputs(admitted_transactions(txns), None, params,
+                         hot=hot_accounts(txns, params))
     return _hits(inputs, amount_by_time_condition(params), AMOUNT)
 
 
 def all_rule_hits(txns: DataFrame, merchants: DataFrame, params: RuleParams = DEFAULTS) -> DataFrame:
     """Every standalone rule hit, one row per transaction and rule, from one window pass."""
-    inputs = rule_inputs(admitted_transactions(txns), merchants, params)
+    inputs = rule_inputs(admitted_transactions(txns), merchants, params,
+                         hot=hot_accounts(txns, params))
     conds = standalone_conditions(params)
     labels = F.array_compact(F.array(*[F.when(conds[r], F.lit(r)) for r in RULE_ORDER]))
     return (inputs.select("transaction_id", "account_id", "amount", "txn_time",
@@ -270,14 +320,15 @@ def _scored_inputs(inputs: DataFrame, params: RuleParams) -> DataFrame:
 
 
 def rule_scores_of(admitted: DataFrame, merchants: DataFrame,
-                   params: RuleParams = DEFAULTS) -> DataFrame:
+                   params: RuleParams = DEFAULTS, *, hot: list[int] | None = None) -> DataFrame:
     """Six per-rule scores of already admitted rows (weight or 0; null gives 0)."""
-    return _scored_inputs(rule_inputs(admitted, merchants, params), params)
+    return _scored_inputs(rule_inputs(admitted, merchants, params, hot=hot), params)
 
 
 def rule_scores(txns: DataFrame, merchants: DataFrame, params: RuleParams = DEFAULTS) -> DataFrame:
     """Six per-rule scores of every admitted transaction of the feed."""
-    scored = rule_scores_of(admitted_transactions(txns), merchants, params)
+    scored = rule_scores_of(admitted_transactions(txns), merchants, params,
+                            hot=hot_accounts(txns, params))
     return scored.select("transaction_id", *[SCORE_COLUMNS[r] for r in RULE_ORDER])
 
 
@@ -289,16 +340,17 @@ def total_and_labels(scored: DataFrame) -> DataFrame:
 
 
 def score_admitted(admitted: DataFrame, merchants: DataFrame,
-                   params: RuleParams = DEFAULTS) -> DataFrame:
+                   params: RuleParams = DEFAULTS, *, hot: list[int] | None = None) -> DataFrame:
     """``(transaction_id, account_id, total_risk_score, rules_triggered)`` of admitted rows."""
-    return (total_and_labels(rule_scores_of(admitted, merchants, params))
+    return (total_and_labels(rule_scores_of(admitted, merchants, params, hot=hot))
             .select("transaction_id", "account_id", "total_risk_score", "rules_triggered"))
 
 
 def score_transactions(txns: DataFrame, merchants: DataFrame,
                        params: RuleParams = DEFAULTS) -> DataFrame:
     """Total risk score and ordered rule labels of every admitted transaction."""
-    return score_admitted(admitted_transactions(txns), merchants, params)
+    return score_admitted(admitted_transactions(txns), merchants, params,
+                          hot=hot_accounts(txns, params))
 
 
 def threshold_sensitivity(scored: DataFrame, flags: DataFrame, *, step: int = 5,
@@ -331,7 +383,8 @@ def threshold_sensitivity(scored: DataFrame, flags: DataFrame, *, step: int = 5,
 def rule_hit_daily_counts(txns: DataFrame, merchants: DataFrame,
                           params: RuleParams = DEFAULTS) -> DataFrame:
     """Hits per UTC day of ``txn_time`` and scoring rule."""
-    scored = rule_scores_of(admitted_transactions(txns), merchants, params)
+    scored = rule_scores_of(admitted_transactions(txns), merchants, params,
+                            hot=hot_accounts(txns, params))
     labels = F.array_compact(F.array(*[F.when(F.col(SCORE_COLUMNS[r]) > 0, F.lit(r))
                                        for r in RULE_ORDER]))
     return (scored.select(F.to_date("txn_time").alias("day"),
