@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -219,15 +219,14 @@ def append_rows(store: Store, table: str, rows: DataFrame) -> DataFrame:
 
 # --- deletes --------------------------------------------------------------------------------
 
-def delete_transactions(store: Store, account_ids: list[int], after: dt.datetime) -> DataFrame:
-    """Delete the given accounts' transactions after ``after``, and their alerts.
+def delete_transactions_where(store: Store, predicate: Column) -> DataFrame:
+    """Delete transactions where ``predicate`` is true, with their alerts.
 
-    A null condition counts as false.  Both tables are rewritten and published;
-    returns the remaining transactions.
+    A null predicate counts as false.  The transaction and alert tables are
+    rewritten and published; returns the remaining transactions.
     """
     txns = store.read("txns")
-    doomed = F.coalesce(F.col("account_id").isin(*account_ids)
-                        & (F.col("txn_time") > F.lit(after)), F.lit(False))
+    doomed = F.coalesce(predicate, F.lit(False))
     deleted_ids = txns.where(doomed).select("transaction_id").distinct()
     kept_flags = store.read("fraud_flags").join(deleted_ids, "transaction_id", "left_anti")
     kept = txns.where(~doomed)
@@ -239,6 +238,12 @@ def delete_transactions(store: Store, account_ids: list[int], after: dt.datetime
     return store.read("txns")
 
 
+def delete_transactions(store: Store, account_ids: list[int], after: dt.datetime) -> DataFrame:
+    """Delete the given accounts' transactions after ``after``, and their alerts."""
+    return delete_transactions_where(
+        store, F.col("account_id").isin(*account_ids) & (F.col("txn_time") > F.lit(after)))
+
+
 def delete_customers(store: Store, customer_ids: list[str] | DataFrame) -> DataFrame:
     """Delete customers and their accounts, unless any of those accounts has transactions.
 
