@@ -317,3 +317,16 @@ def cluster_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def validate_store(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, folder, CHECKED_TABLES, "validate")
     return store_jobs.validate_store(store, CHECKED_TABLES)
+
+
+def rule_hits_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat offenders: each account's standalone rule hits per rule."""
+    t = Tables(spark, folder)
+    return reports.rule_hits_by_account(rules.all_rule_hits(t.txns, t.merchants))
+
+
+def merchant_alert_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each merchant's admitted transactions that carry an alert."""
+    t = Tables(spark, folder)
+    return reports.merchant_alert_rates(feed.admitted_transactions(t.txns), t.fraud_flags,
+                                        t.merchants)
