@@ -5,7 +5,7 @@ import dataclasses
 import pytest
 
 from payrisk.functions.columns import HOUR, MINUTE
-from payrisk.operators import rules
+from payrisk.operators import arrival, rules
 from payrisk.operators.feed import admitted_transactions
 from payrisk.sources.tables import Tables
 from tests.builders import at, merchants, txn, txns
@@ -53,3 +53,11 @@ def test_scores_do_not_change_when_accounts_are_hot(spark, data_dir):
     normal = rules.score_transactions(t.txns, t.merchants)
     split = rules.score_transactions(t.txns, t.merchants, ALL_HOT)
     assert canon(split.collect()) == canon(normal.collect())
+
+
+@pytest.mark.parametrize("epoch", [MINUTE, 6 * HOUR])
+def test_arrival_check_does_not_change_when_accounts_are_hot(spark, data_dir, epoch):
+    feed = admitted_transactions(Tables(spark, f"{data_dir}/sf0.01").txns)
+    expected = canon(arrival.arrival_check(feed).collect())
+    got = canon(arrival.arrival_check(feed, params=ALL_HOT, epoch_us=epoch).collect())
+    assert got == expected and len(expected) > 0
