@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from payrisk.operators.accounts import audit_account_changes
@@ -11,6 +12,7 @@ from payrisk.operators.feed import admitted_transactions
 from payrisk.operators.reports import monthly_fraud_summary
 from payrisk.plans import streams
 from payrisk.sources.schema import ACCOUNT_UPDATES, ACCOUNTS, CUSTOMERS
+from payrisk.streaming import stateful
 from tests.builders import at, flags, merchants, txn, txns
 from tests.helpers import canon
 
@@ -125,3 +127,15 @@ def test_live_summary_revises_months_when_late_alerts_arrive(spark, scratch):
     assert got == canon(monthly_fraud_summary(f, t, merchants(spark)).collect())
     january = [r for r in summary.read_summary(store).collect() if r["month"].month == 1][0]
     assert january["total_flags"] == 2 and str(january["average_risk_score"]) == "45.50"
+
+
+@pytest.mark.parametrize("span_days", [1, 31])
+def test_stateful_check_does_not_depend_on_the_state_span(spark, scratch, span_days):
+    feed = _feed(spark)
+    landing = f"{scratch}/landing"
+    _land(feed, "received_at", landing, [at(3), at(6), at(45)])
+    root = f"{scratch}/job"
+    stateful.start_stateful_check(spark, landing, f"{root}/alerts", f"{root}/_checkpoint",
+                                  lateness="2 days", span_days=span_days).awaitTermination()
+    got = stateful.read_stateful_alerts(spark, f"{root}/alerts")
+    assert canon(got.collect()) == canon(arrival_check(admitted_transactions(feed)).collect())
