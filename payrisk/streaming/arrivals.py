@@ -57,7 +57,8 @@ def fraud_check_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             .withColumn("target", F.lit(False)))
     points = (past.unionByName(fresh.withColumn("target", F.lit(True)))
               .withColumn("arrival", F.col("received_at")))
-    write_batch(alerts_from_scores(arrival_scores(points)), alert_dir, batch_id)
+    scores = arrival_scores(points, checkpoint=False)
+    write_batch(alerts_from_scores(scores), alert_dir, batch_id)
 
 
 def start_fraud_check(spark: SparkSession, landing: str, root: str, *,
