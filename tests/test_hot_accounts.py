@@ -1,8 +1,10 @@
-"""Hot accounts split by time slice give exactly the per-account results."""
+"""Split and ranged computations give exactly the results of the plain ones: hot accounts
+split by time slice, other arrival-group widths, and checks over an arrival range."""
 
 import dataclasses
 
 import pytest
+from pyspark.sql import functions as F
 
 from payrisk.functions.columns import HOUR, MINUTE
 from payrisk.operators import arrival, rules
@@ -61,3 +63,15 @@ def test_arrival_check_does_not_change_when_accounts_are_hot(spark, data_dir, ep
     expected = canon(arrival.arrival_check(feed).collect())
     got = canon(arrival.arrival_check(feed, params=ALL_HOT, epoch_us=epoch).collect())
     assert got == expected and len(expected) > 0
+
+
+def test_arrival_check_over_an_arrival_range_equals_the_full_check_there(spark, data_dir):
+    feed = admitted_transactions(Tables(spark, f"{data_dir}/sf0.01").txns)
+    span = feed.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    start = span["lo"] + (span["hi"] - span["lo"]) / 3
+    end = span["lo"] + (span["hi"] - span["lo"]) * 2 / 3
+    in_range = feed.where((F.col("received_at") >= F.lit(start))
+                          & (F.col("received_at") < F.lit(end))).select("transaction_id")
+    expected = arrival.arrival_check(feed).join(in_range, "transaction_id", "left_semi")
+    got = arrival.arrival_check(feed, checked_from=start, checked_to=end)
+    assert canon(got.collect()) == canon(expected.collect()) and expected.count() > 0
