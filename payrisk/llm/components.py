@@ -13,16 +13,16 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     Each round merges nodes into their best neighbour and goes on with the
     links between the merged nodes.  The best is the smallest id or, every
-    second round, the smallest scattered id, which shortens long chains by a
+    fourth round, the smallest scattered id, which shortens long chains by a
     constant factor.  Nodes with very many links are only pre-aggregated and
     joined, and nothing is collected.
     """
     edges = scratch.write(links.where("a <> b").select("a", "b").distinct())
-    members = scratch.write(edges.select(F.col("a").alias("node"), F.col("a").alias("into"))
-                            .unionAll(edges.select(F.col("b").alias("node"), F.col("b").alias("into"))).distinct())
-    turn = 0
+    merges: list[DataFrame] = []
     while not edges.isEmpty():
-        def order(node: str, scatter: int = turn % 2 * turn) -> Column:
+        turn = len(merges)
+
+        def order(node: str, scatter: int = turn if turn % 4 == 3 else 0) -> Column:
             return F.struct((F.xxhash64(node, F.lit(scatter)) if scatter else F.lit(0)).alias("rank"),
                             F.col(node).alias("id"))
 
@@ -31,12 +31,16 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
                                .select(F.col("a").alias("old"), F.least("best", order("a")).id.alias("new")))
         left = merged.select(F.col("old").alias("a"), F.col("new").alias("new_a"))
         right = merged.select(F.col("old").alias("b"), F.col("new").alias("new_b"))
-        before = [edges, members, merged]
+        before = edges
         edges = scratch.write(edges.join(left, "a").join(right, "b").where("new_a <> new_b")
                               .select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct())
-        members = scratch.write(members.join(merged, F.col("into") == F.col("old"), "left")
-                                .select("node", F.coalesce("new", "into").alias("into")))
-        scratch.drop(*before)
-        turn += 1
+        scratch.drop(before)
+        merges.append(merged)
+    if not merges:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    members = merges[0].select(F.col("old").alias("node"), F.col("new").alias("into"))
+    for merged in merges[1:]:
+        members = (members.join(merged, F.col("into") == F.col("old"), "left")
+                   .select("node", F.coalesce("new", "into").alias("into")))
     roots = members.groupBy("into").agg(F.min("node").alias("root"))
     return members.join(roots, "into").select("node", "root")

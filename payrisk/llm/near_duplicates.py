@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.shipping import ship_package
 from payrisk.llm.components import components
+from payrisk.llm.membership import bit_map, may_hold
 from payrisk.llm.scratch import Scratch
 from payrisk.llm.words import WordHashes, blocks, hash_words, mix, shingles
 
@@ -178,7 +179,7 @@ def links_within(buckets: DataFrame, sets: DataFrame, percent: int, scratch: Scr
         gone = hubs.select("bucket", F.col("hub_doc_id").alias("doc_id"))
         buckets = scratch.write(members.drop("root").join(gone, ["bucket", "doc_id"], "left_anti"))
         scratch.drop(members, hubs)
-        hubs_each *= 8
+        hubs_each *= 32
 
 
 def near_duplicate_groups(documents: DataFrame, *, percent: int = SIMILAR_PERCENT, bands: int = BANDS,
@@ -206,7 +207,14 @@ def near_duplicate_groups(documents: DataFrame, *, percent: int = SIMILAR_PERCEN
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     buckets = scratch.write(members.join(shared.select("bucket"), "bucket"))
     candidates = buckets.select("doc_id").distinct()
-    sets = scratch.write(shingle_sets(texts.join(candidates, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
+    marks = bit_map(candidates, "doc_id")
+
+    def wanted(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(marks.value, batch.column("doc_id").to_numpy())))
+
+    involved = texts.mapInArrow(wanted, "doc_id bigint, text binary").join(candidates, "doc_id", "left_semi")
+    sets = scratch.write(shingle_sets(involved).dropDuplicates(["doc_id"]))
     sized = scratch.write(buckets.join(reachable_sizes(sets, percent), "doc_id"))
     scratch.drop(buckets)
     roots = links_within(sized, sets, percent, scratch)
