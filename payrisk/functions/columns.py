@@ -11,28 +11,28 @@ MINUTE = 60 * MICROS_PER_SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# Lower-case UUID text, 8-4-4-4-12 hexadecimal digits.
-UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+# Lower-case UUID text, 8-4-4-4-12 hexadecimal digits.  \z ends a text even before a line break.
+UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"{_OCTET}(\.{_OCTET}){{3}}"
 _H = r"[0-9a-fA-F]{1,4}"
-# IPv6 in full, compressed (::) and IPv4-suffixed forms.
-_IPV6 = "|".join([
-    rf"({_H}:){{7}}{_H}",
-    rf"({_H}:){{1,7}}:",
-    rf"({_H}:){{1,6}}:{_H}",
-    rf"({_H}:){{1,5}}(:{_H}){{1,2}}",
-    rf"({_H}:){{1,4}}(:{_H}){{1,3}}",
-    rf"({_H}:){{1,3}}(:{_H}){{1,4}}",
-    rf"({_H}:){{1,2}}(:{_H}){{1,5}}",
-    rf"{_H}:(:{_H}){{1,6}}",
-    rf":((:{_H}){{1,7}}|:)",
-    rf"({_H}:){{6}}{_IPV4}",
-    rf"::(ffff(:0{{1,4}})?:)?{_IPV4}",
-    rf"({_H}:){{1,5}}:{_IPV4}",
-])
-IP_PATTERN = rf"^({_IPV4}|{_IPV6})$"
+
+
+def _ipv6_forms() -> list[str]:
+    """IPv6 has eight groups; an IPv4 address may end it in place of two, and :: stands for one group or more."""
+    forms = [rf"({_H}:){{7}}{_H}", rf"({_H}:){{6}}{_IPV4}"]
+    for before in range(8):
+        left = rf"{_H}(:{_H}){{{before - 1}}}::" if before else "::"
+        after = 7 - before
+        ends = [rf"({_H}(:{_H}){{0,{after - 1}}})?"] if after else [""]
+        if after >= 2:
+            ends.append(rf"({_H}:){{0,{after - 2}}}{_IPV4}")
+        forms += [left + end for end in ends]
+    return forms
+
+
+IP_PATTERN = rf"^({'|'.join([_IPV4, *_ipv6_forms()])})\z"
 
 
 def micros(col: str | Column) -> Column:

@@ -8,6 +8,8 @@ rows, so a recomputed task after an executor loss gets the same keys.
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
@@ -98,15 +100,17 @@ def uuid_from_number(n: Column, salt: Column | str) -> Column:
 
 
 def assign_keys(df: DataFrame, table: str, existing: DataFrame, *,
-                salt: str = "payrisk") -> DataFrame:
+                salt: str | None = None) -> DataFrame:
     """Give every row of ``df`` a new primary key that no ``existing`` row uses.
 
     Integer keys continue above the largest existing key (gaps allowed); UUID
-    keys are derived from a run salt and checked against the existing ones.
+    keys are derived from ``salt``, by default a new one for each call, and
+    checked against the existing ones.
     """
     key = PRIMARY_KEYS[table]
     body = df.drop(key) if key in df.columns else df
     if table in UUID_KEYS:
+        salt = uuid.uuid4().hex if salt is None else salt
         numbered = sequence_numbers(body, "_seq")
         keyed = numbered.withColumn(key, uuid_from_number(F.col("_seq"), salt)).drop("_seq")
         clash = keyed.join(existing.select(key), key, "left_semi")

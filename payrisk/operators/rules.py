@@ -25,9 +25,6 @@ from payrisk.functions.columns import DAY, HOUR, MINUTE, labels_joined, micros
 from payrisk.operators.feed import admitted_transactions
 from payrisk.operators.sliced import sliced_features
 
-# Most hot accounts one job splits; their ids are held on the driver.
-MAX_HOT_ACCOUNTS = 100_000
-
 VELOCITY = "VELOCITY ABUSE"
 AMOUNT = "AMOUNT ANOMALY"
 GEOGRAPHY = "GEOGRAPHIC IMPOSSIBILITY"
@@ -43,7 +40,6 @@ SCORE_COLUMNS = {VELOCITY: "score_velocity", AMOUNT: "score_amount",
                  GEOGRAPHY: "score_geo", MERCHANT: "score_merchant",
                  DORMANCY: "score_dormancy", ROUND: "score_round"}
 
-HIT_COLUMNS = ["transaction_id", "account_id", "amount", "txn_time", "rule_triggered"]
 
 
 @dataclass(frozen=True)
@@ -106,18 +102,15 @@ def flagged_merchant_ids(merchants: DataFrame) -> DataFrame:
     return merchants.where(F.col("is_flagged")).select("merchant_id", F.lit(True).alias("_at_flagged"))
 
 
-def hot_accounts(txns: DataFrame, params: RuleParams = DEFAULTS) -> list[int]:
-    """Accounts with at least ``hot_account_rows`` rows in the feed.
+def hot_accounts(txns: DataFrame, params: RuleParams = DEFAULTS) -> DataFrame | None:
+    """Accounts with at least ``hot_account_rows`` rows in the feed, or None if there are none.
 
-    One aggregate over ``account_id`` with map-side combining; the result has
-    at most ``rows / hot_account_rows`` ids.
+    One aggregate over ``account_id`` with map-side combining, kept in the
+    shared checkpoint folder; however many there are, no id is collected.
     """
-    found = (txns.groupBy("account_id").count()
-             .where(F.col("count") >= params.hot_account_rows)
-             .select("account_id").limit(MAX_HOT_ACCOUNTS + 1).collect())
-    if len(found) > MAX_HOT_ACCOUNTS:
-        raise ValueError("too many hot accounts; raise hot_account_rows")
-    return sorted(int(r["account_id"]) for r in found if r["account_id"] is not None)
+    found = (txns.where("account_id is not null").groupBy("account_id").count()
+             .where(F.col("count") >= params.hot_account_rows).select("account_id").checkpoint())
+    return None if found.isEmpty() else found
 
 
 def _prepared(admitted: DataFrame, merchants: DataFrame | None, p: RuleParams) -> DataFrame:
@@ -135,7 +128,7 @@ def _prepared(admitted: DataFrame, merchants: DataFrame | None, p: RuleParams) -
 
 
 def rule_inputs(admitted: DataFrame, merchants: DataFrame | None,
-                params: RuleParams = DEFAULTS, *, hot: list[int] | None = None) -> DataFrame:
+                params: RuleParams = DEFAULTS, *, hot: DataFrame | None = None) -> DataFrame:
     """Every window value any rule needs, per admitted transaction.
 
     Unused columns are pruned by Catalyst, so callers that project a few
@@ -144,13 +137,10 @@ def rule_inputs(admitted: DataFrame, merchants: DataFrame | None,
     (:mod:`payrisk.operators.sliced`) with identical results.
     """
     rows = _prepared(admitted, merchants, params)
-    if not hot:
+    if hot is None:
         return _account_windows(rows, params)
-    # The hot list is bounded by hot_accounts(), so broadcasting it is safe.
-    hot_ids = F.broadcast(admitted.sparkSession.createDataFrame(
-        [(h,) for h in hot], "account_id long"))
-    normal = rows.join(hot_ids, "account_id", "left_anti")
-    busy = rows.join(hot_ids, "account_id", "left_semi")
+    normal = rows.join(hot, "account_id", "left_anti")
+    busy = rows.join(hot, "account_id", "left_semi")
     return (_account_windows(normal, params)
             .unionByName(sliced_features(busy, params, params.slice_span)))
 
@@ -320,7 +310,7 @@ def _scored_inputs(inputs: DataFrame, params: RuleParams) -> DataFrame:
 
 
 def rule_scores_of(admitted: DataFrame, merchants: DataFrame,
-                   params: RuleParams = DEFAULTS, *, hot: list[int] | None = None) -> DataFrame:
+                   params: RuleParams = DEFAULTS, *, hot: DataFrame | None = None) -> DataFrame:
     """Six per-rule scores of already admitted rows (weight or 0; null gives 0)."""
     return _scored_inputs(rule_inputs(admitted, merchants, params, hot=hot), params)
 
@@ -340,7 +330,7 @@ def total_and_labels(scored: DataFrame) -> DataFrame:
 
 
 def score_admitted(admitted: DataFrame, merchants: DataFrame,
-                   params: RuleParams = DEFAULTS, *, hot: list[int] | None = None) -> DataFrame:
+                   params: RuleParams = DEFAULTS, *, hot: DataFrame | None = None) -> DataFrame:
     """``(transaction_id, account_id, total_risk_score, rules_triggered)`` of admitted rows."""
     return (total_and_labels(rule_scores_of(admitted, merchants, params, hot=hot))
             .select("transaction_id", "account_id", "total_risk_score", "rules_triggered"))

@@ -36,12 +36,20 @@ def generate_transactions(spark: SparkSession, folder: str) -> DataFrame:
                                            as_of=feed_as_of(t.txns))
 
 
-def inject_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Plant one of the six patterns on every account, chosen by a hash of its id."""
+def _planted(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, folder)
     patterns = F.array(*[F.lit(p) for p in synthetic.PATTERNS])
     pick = F.pmod(F.xxhash64("account_id", F.lit(SEED)), F.lit(len(synthetic.PATTERNS))) + 1
     assignments = t.accounts.select("account_id", F.element_at(patterns, pick.cast("int"))
                                     .alias("pattern"))
-    out, _ = synthetic.inject_anomalies(t.txns, assignments, feed_as_of(t.txns))
-    return out
+    return synthetic.inject_anomalies(t.txns, assignments, feed_as_of(t.txns))
+
+
+def inject_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Plant one of the six patterns on every account, chosen by a hash of its id."""
+    return _planted(spark, folder)[0]
+
+
+def planted_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that ``inject_anomalies`` plants, each with the name of its pattern."""
+    return _planted(spark, folder)[1]

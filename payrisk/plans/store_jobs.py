@@ -81,15 +81,16 @@ def fraud_scan(store: Store, as_of: dt.datetime,
         part = store.write_part("fraud_flags",
                                 new_flags.observe(seen, F.count(F.lit(1)).alias("n")))
         n = int(seen.get["n"])
+        appended = store.read_part("fraud_flags", part) if n else _empty(store, "fraud_flags")
+        log = {"rows_inserted": n, "status": "SUCCESS", "error_message": None}
         if fail_with is not None:
             raise fail_with
+        # Publishing comes last: whatever fails before it leaves no alert behind.
         if n:
             store.publish("fraud_flags", m["parts"] + [part], expected_version=m["version"])
-        log = {"rows_inserted": n, "status": "SUCCESS", "error_message": None}
-        appended = store.read_part("fraud_flags", part) if n else _empty(store, "fraud_flags")
     except Exception as err:
         log = {"rows_inserted": 0, "status": "FAILED",
-               "error_message": f"{type(err).__name__}: {err}"[:4000] or type(err).__name__}
+               "error_message": f"{type(err).__name__}: {err}"}
         appended = _empty(store, "fraud_flags")
     log.update(scan_start=start, scan_end=_now())
     log["scan_id"] = _append_scan_log(store, log)

@@ -19,8 +19,7 @@ ALL_HOT = dataclasses.replace(rules.DEFAULTS, hot_account_rows=1)
 def _both(admitted, ms, params):
     normal = rules.rule_inputs(admitted, ms, rules.DEFAULTS)
     split = rules.rule_inputs(admitted, ms, params,
-                              hot=sorted({r["account_id"] for r in
-                                          admitted.select("account_id").distinct().collect()}))
+                              hot=admitted.select("account_id").distinct())
     return normal, split
 
 
@@ -43,8 +42,8 @@ def test_split_equals_per_account_windows_on_hand_made_rows(spark, span):
 def test_split_equals_per_account_windows_on_the_feed(spark, data_dir):
     t = Tables(spark, f"{data_dir}/sf0.01")
     admitted = admitted_transactions(t.txns)
-    hot = [r["account_id"] for r in t.txns.groupBy("account_id").count()
-           .orderBy("count", ascending=False).limit(3).collect()]
+    hot = (t.txns.groupBy("account_id").count().orderBy("count", ascending=False).limit(3)
+           .select("account_id").checkpoint())
     normal = rules.rule_inputs(admitted, t.merchants, rules.DEFAULTS)
     split = rules.rule_inputs(admitted, t.merchants, ALL_HOT, hot=hot)
     assert canon(split.collect()) == canon(normal.collect())

@@ -1,10 +1,13 @@
 """Surrogate keys and defaults."""
 
 import datetime as dt
+import ipaddress
+import random
+import re
 
 from pyspark.sql import functions as F
 
-from payrisk.functions.columns import UUID_PATTERN
+from payrisk.functions.columns import IP_PATTERN, UUID_PATTERN
 from payrisk.operators.keys import apply_defaults, assign_keys, sequence_numbers
 from tests.builders import flags, txn, txns, at
 
@@ -44,3 +47,24 @@ def test_defaults_fill_only_omitted_columns(spark):
     assert out["location_city"] is None
     explicit = txns(spark, [txn("t2", at(0))]).withColumn("currency", F.lit(None).cast("string"))
     assert apply_defaults(explicit, "txns", AS_OF).collect()[0]["currency"] is None
+
+
+def test_keys_of_repeated_calls_differ(spark):
+    rows = txns(spark, [txn(f"t{k}", at(k)) for k in range(5)])
+    first = assign_keys(rows, "txns", rows).checkpoint()
+    assert assign_keys(rows, "txns", first).join(first, "transaction_id").count() == 0
+
+
+def test_addresses_and_ids_are_told_from_near_misses():
+    address, key = (re.compile(p.replace(r"\z", r"\Z")) for p in (IP_PATTERN, UUID_PATTERN))
+    pick = random.Random(1)
+    for _ in range(20_000):
+        text = ":".join(pick.choice(["1", "ab", "", "ffff"]) for _ in range(pick.randint(0, 9)))
+        text += pick.choice(["", "", ":"]) + pick.choice(["", "", "1.2.3.4", "256.1.1.1"])
+        try:
+            valid = bool(ipaddress.ip_address(text))
+        except ValueError:
+            valid = False
+        assert bool(address.match(text)) == valid, text
+    known = "0" * 8 + "-0000-0000-0000-" + "0" * 12
+    assert key.match(known) and not key.match(known + "\n")
