@@ -15,9 +15,10 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     links between the merged nodes.  The best is the smallest id or, every
     fourth round, the smallest scattered id, which shortens long chains by a
     constant factor.  Nodes with very many links are only pre-aggregated and
-    joined, and nothing is collected.
+    joined, and nothing is collected.  Only the links are written: what a
+    round merged follows from them.
     """
-    edges = scratch.write(links.where("a <> b").select("a", "b").distinct())
+    edges = links.where("a <> b").select("a", "b")
     merges: list[DataFrame] = []
     while not edges.isEmpty():
         turn = len(merges)
@@ -27,14 +28,12 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
                             F.col(node).alias("id"))
 
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        merged = scratch.write(both.groupBy("a").agg(F.min(order("b")).alias("best"))
-                               .select(F.col("a").alias("old"), F.least("best", order("a")).id.alias("new")))
+        merged = (both.groupBy("a").agg(F.min(order("b")).alias("best"))
+                  .select(F.col("a").alias("old"), F.least("best", order("a")).id.alias("new")))
         left = merged.select(F.col("old").alias("a"), F.col("new").alias("new_a"))
         right = merged.select(F.col("old").alias("b"), F.col("new").alias("new_b"))
-        before = edges
         edges = scratch.write(edges.join(left, "a").join(right, "b").where("new_a <> new_b")
                               .select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct())
-        scratch.drop(before)
         merges.append(merged)
     if not merges:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -15,12 +15,12 @@ BITS = 1 << 26
 
 
 def bit_map(values: DataFrame, column: str, bits: int = BITS) -> Broadcast:
-    """Mark each value of a bigint column by its remainder; the map has ``bits`` / 8 bytes."""
+    """Mark each value of a bigint column by its remainder; the map, and what is collected for it, has ``bits`` / 8 bytes."""
     place = values.select((F.pmod(column, F.lit(bits)) + 1).alias("place"))
     parts = place.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     marks = np.zeros((bits // 32_768, 4096), np.uint8)
-    for row in parts.toLocalIterator():
+    for row in parts.collect():
         marks[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
     return values.sparkSession.sparkContext.broadcast(marks.reshape(-1))
 

@@ -109,8 +109,8 @@ def reachable_sizes(sets: DataFrame, percent: int) -> DataFrame:
         "doc_id", n.alias("n"), (F.floor(shareable * (100 + percent) / percent) - n).alias("reach"))
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets share ``percent`` of their union."""
+def compare_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b, similar): whether the full shingle sets of a pair share ``percent`` of their union."""
     def shared(a: np.ndarray, b: np.ndarray) -> int:
         both = np.concatenate((a, b))
         both.sort()
@@ -118,17 +118,17 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def confirm(batches):
         for batch in batches:
-            kept = []
+            similar = []
             for a, b in zip(batch.column("a_set"), batch.column("b_set")):
                 a, b = a.values.to_numpy(), b.values.to_numpy()
                 common = shared(a, b)
-                kept.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+                similar.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield batch.select(["a", "b"]).append_column("similar", pa.array(similar, pa.bool_()))
 
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_set"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_set"))
     return (pairs.join(second, "b").join(first, "a").select("a", "b", "a_set", "b_set")
-            .mapInArrow(confirm, "a bigint, b bigint"))
+            .mapInArrow(confirm, "a bigint, b bigint, similar boolean"))
 
 
 def open_buckets(buckets: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -155,7 +155,7 @@ def links_within(buckets: DataFrame, sets: DataFrame, percent: int, scratch: Scr
     comparison.  A bucket closes when all that are left in it are connected;
     the number of hubs grows from round to round, so this takes few rounds.
     """
-    tested = links = roots = None
+    tested = roots = None
     hubs_each = 1
     while True:
         members = scratch.write(open_buckets(buckets, roots))
@@ -163,22 +163,21 @@ def links_within(buckets: DataFrame, sets: DataFrame, percent: int, scratch: Scr
         if members.isEmpty():
             return roots
         order = Window.partitionBy("bucket").orderBy(F.col("n") - F.col("reach"), "doc_id")
-        hubs = scratch.write(members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs_each)
-                             .select("bucket", *(F.col(c).alias(f"hub_{c}") for c in ("doc_id", "n", "reach", "root"))))
+        hubs = (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs_each)
+                .select("bucket", *(F.col(c).alias(f"hub_{c}") for c in ("doc_id", "n", "reach", "root"))))
         pairs = (members.join(hubs, "bucket")
                  .where("root <> hub_root and n <= hub_reach and hub_n <= reach")
                  .select(F.least("doc_id", "hub_doc_id").alias("a"), F.greatest("doc_id", "hub_doc_id").alias("b"))
                  .distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = scratch.write(pairs)
-        tested = pairs if tested is None else tested.unionAll(pairs)
-        found = scratch.write(similar_pairs(pairs, sets, percent))
-        links = found if links is None else links.unionAll(found)
-        roots = scratch.write(components(links, scratch))
+        compared = scratch.write(compare_pairs(pairs, sets, percent))
+        tested = compared if tested is None else tested.unionAll(compared)
+        if not compared.where("similar").isEmpty():
+            roots = scratch.write(components(tested.where("similar"), scratch))
         gone = hubs.select("bucket", F.col("hub_doc_id").alias("doc_id"))
         buckets = scratch.write(members.drop("root").join(gone, ["bucket", "doc_id"], "left_anti"))
-        scratch.drop(members, hubs)
+        scratch.drop(members)
         hubs_each *= 32
 
 
@@ -201,7 +200,7 @@ def near_duplicate_groups(documents: DataFrame, *, percent: int = SIMILAR_PERCEN
     texts = (documents.where("doc_id is not null")
              .select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text")))
     known = scratch.write(sketches(texts, bands, rows))
-    classes = scratch.write(known.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("first_doc")))
+    classes = known.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("first_doc"))
     members = (known.join(classes.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi")
                .select(F.explode("bands").alias("bucket"), "doc_id"))
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
