@@ -68,8 +68,9 @@ def fingerprint_likeness(texts: DataFrame) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Which pages to allow or block by their url."""
-    return url_rules.judge_urls(table(spark, folder, "pages"), URL_RULES)
+    """Which pages to allow or block by their url; documents of poor quality and toxic ones are bad."""
+    labels = table(spark, folder, "labels").select("doc_id", F.expr("quality = 0 or toxic = 1").alias("bad"))
+    return url_rules.judge_urls(table(spark, folder, "pages"), labels, URL_RULES)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
