@@ -10,6 +10,8 @@ best-fit packing as the first solution.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -40,10 +42,18 @@ PLACED = PIECES + ", sequence_id bigint, offset bigint"
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> tiktoken.Encoding:
-    """Byte-level BPE from a rank file: a base64 token and its id on each line."""
+    """Byte-level BPE from a rank file: a base64 token and its id on each line.
+
+    A rank file has no added tokens such as ``<|endoftext|>``; those stand in the
+    JSON file of the same name, if the tokenizer has one.
+    """
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added, described = {}, os.path.splitext(path)[0] + ".json"
+    if os.path.exists(described):
+        with open(described, encoding="utf-8") as f:
+            added = {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(documents: DataFrame, rank_file: str, *, length: int = SEQUENCE_LENGTH,
@@ -51,6 +61,7 @@ def token_pieces(documents: DataFrame, rank_file: str, *, length: int = SEQUENCE
     """Tokenize whole texts and cut them into pieces of at most ``length`` ids.
 
     Every document ends with ``end_id``, so a null or empty text has one id.
+    Added tokens that a text spells out are encoded as such.
     Only the first piece of a document is shorter than ``length``.
     """
     def pieces(batches):
@@ -58,7 +69,7 @@ def token_pieces(documents: DataFrame, rank_file: str, *, length: int = SEQUENCE
         for rows in blocks(batches):
             out = []
             for doc, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
-                ids = np.array(encoding.encode_ordinary(text or "") + [end_id], "<u4")
+                ids = np.array(encoding.encode(text or "", allowed_special="all") + [end_id], "<u4")
                 cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
                 out += [(doc, k, a, b - a, zlib.crc32(ids[a:b].tobytes()))
                         for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
