@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import (chats, decontamination, fingerprints, lines, near_duplicates, packing, passages, quality, sharding,
-                         url_rules)
+from payrisk.llm import (balanced_packing, chats, decontamination, filter_audit, fingerprints, lines, near_duplicates, packing,
+                         passages, quality, ranked_search, sharding, url_rules)
 
 GOOD_FROM = 0.3
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
@@ -26,6 +26,10 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def word_tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document's text also stands in benchmark texts, and in which items."""
     found = decontamination.find_benchmark_text(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
@@ -113,3 +117,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.groupBy("doc_id").agg(F.countDistinct("first_word", "end_word").alias("n_passages"),
                                        F.max(F.col("end_word") - F.col("first_word")).alias("longest"),
                                        F.min("other_doc").alias("other_doc"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return ranked_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes from each language, in every order of the filters."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def balanced_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens stand in full sequences of 4096 that cost about the same."""
+    placed = balanced_packing.pack_balanced(table(spark, folder, "documents"), word_tokenizer_file())
+    return placed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
