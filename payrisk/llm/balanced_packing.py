@@ -10,9 +10,8 @@ of two, which need no padding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,20 +30,35 @@ GROUP_BYTES = 16 << 20
 ROW_BYTES = 256  # what a document counts for besides its text, so that short ones do not crowd a group
 MAX_CACHED_WORDS = 1 << 20
 LONGEST_CACHED_WORD = 64
+MARKS = b".,;:!?"
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 PLACED = PIECES + ", sequence_id bigint, offset bigint"
 
 
 class WordIds(dict):
-    """Token ids of words between blanks, for tokenizers that drop white space; frequent words are looked up."""
+    """Token ids of words between blanks, as bytes, for tokenizers that drop white space; known words are looked up.
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
+    A word that ends in a letter or digit and a mark such as a comma is the
+    word and the mark, and capitals are small letters, if the tokenizer treats
+    them so.
+    """
 
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
-        ids = tuple(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        super().__init__()
+        self.encode = encode
+        self.marks = MARKS if all(encode(b"ab" + MARKS[k:k + 1]) == encode(b"ab") + encode(MARKS[k:k + 1])
+                                  for k in range(len(MARKS))) else b""
+        self.small = encode(b"ABC") == encode(b"abc")
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem, small = word.rstrip(self.marks), word.lower()
+        if stem != word and stem[-1:].isalnum():
+            ids = self[stem] + self[word[len(stem):]]
+        elif self.small and small != word and b"<" not in word:  # added tokens are told by their exact spelling
+            ids = self[small]
+        else:
+            ids = self.encode(word)
         if len(word) <= LONGEST_CACHED_WORD:
             if len(self) >= MAX_CACHED_WORDS:
                 self.clear()
@@ -53,22 +67,25 @@ class WordIds(dict):
 
 
 class Encoder:
-    """Token ids of whole texts by a tokenizer file."""
+    """Token ids of whole texts by a tokenizer file, as little-endian numbers of ``width`` bytes."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.words = WordIds(self.tokenizer)
-        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.words = WordIds(self.encode_whole)
         added = self.tokenizer.get_added_tokens_decoder().values()
-        self.by_word = (self.words[b"a"] + self.words[b"b"] == tuple(self.tokenizer.encode(" a \n b ", add_special_tokens=False).ids)
+        self.by_word = (self.encode_whole(b" a \n b ") == self.encode_whole(b"a") + self.encode_whole(b"b")
                         and not any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added))
 
-    def encode(self, text: bytes | None, end_id: int) -> np.ndarray:
-        if self.by_word:
-            ids = chain.from_iterable(map(self.words.__getitem__, (text or b"").split()))
-        else:
-            ids = self.tokenizer.encode((text or b"").decode("utf-8", "replace"), add_special_tokens=False).ids
-        return np.fromiter(chain(ids, (end_id,)), self.dtype)
+    def encode_whole(self, text: bytes) -> bytes:
+        ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return np.array(ids, f"<u{self.width}").tobytes()
+
+    def encode(self, text: bytes | None, end_id: int) -> bytes:
+        """Ids of a text and of its end."""
+        text = text or b""
+        ids = b"".join(map(self.words.__getitem__, text.split())) if self.by_word else self.encode_whole(text)
+        return ids + end_id.to_bytes(self.width, "little")
 
 
 @lru_cache(maxsize=1)
@@ -79,13 +96,14 @@ def encoder(path: str) -> Encoder:
 def token_pieces(documents: DataFrame, tokenizer_file: str, length: int, end_id: int) -> DataFrame:
     """Tokenize whole texts, each ended by ``end_id``, and cut those longer than ``length`` into pieces."""
     def pieces(batches):
-        encode = encoder(tokenizer_file).encode
+        own = encoder(tokenizer_file)
         for rows in blocks(batches):
             out = []
             for doc, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
-                ids = encode(text, end_id)
-                out += [(doc, a, len(ids[a:a + length]), len(ids), ids[a:a + length].tobytes())
-                        for a in range(0, len(ids), length)]
+                ids = own.encode(text, end_id)
+                total = len(ids) // own.width
+                out += [(doc, a, min(length, total - a), total, ids[a * own.width:(a + length) * own.width])
+                        for a in range(0, total, length)]
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), types)],
                                              names=["doc_id", "start", "length", "doc_tokens", "ids"])
