@@ -28,7 +28,7 @@ END_OF_TEXT = 2
 HIDDEN_SIZE = 1024
 GROUP_BYTES = 16 << 20
 ROW_BYTES = 256  # what a document counts for besides its text, so that short ones do not crowd a group
-MAX_CACHED_WORDS = 1 << 20
+MAX_CACHED_WORDS = 1 << 21
 LONGEST_CACHED_WORD = 64
 MARKS = b".,;:!?"
 
