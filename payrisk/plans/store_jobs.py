@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from payrisk.operators import alerts, feed, integrity, reports, rules
 from payrisk.sources.schema import SCAN_LOG, columns
-from payrisk.sources.store import Store
+from payrisk.sources.store import Change, Store
 
 SUMMARY_TABLE = "fraud_summary"
 VIOLATION_REPORT = "violation_report"
@@ -223,9 +223,10 @@ def append_rows(store: Store, table: str, rows: DataFrame) -> DataFrame:
 def delete_transactions_where(store: Store, predicate: Column) -> DataFrame:
     """Delete transactions where ``predicate`` is true, with their alerts.
 
-    A null predicate counts as false.  The transaction and alert tables are
-    rewritten and published; returns the remaining transactions.
+    A null predicate counts as false.  Both tables are rewritten and published
+    together; returns the remaining transactions.
     """
+    before = {t: store.version(t) for t in ("txns", "fraud_flags")}
     txns = store.read("txns")
     doomed = F.coalesce(predicate, F.lit(False))
     deleted_ids = txns.where(doomed).select("transaction_id").distinct()
@@ -234,8 +235,7 @@ def delete_transactions_where(store: Store, predicate: Column) -> DataFrame:
     t_part = store.write_part("txns", kept.withColumn("txn_date", F.to_date("txn_time")),
                               partition_by="txn_date")
     f_part = store.write_part("fraud_flags", kept_flags.select(*columns("fraud_flags")))
-    store.publish("txns", [t_part], "txn_date")
-    store.publish("fraud_flags", [f_part])
+    store.publish_together({"txns": Change([t_part], "txn_date"), "fraud_flags": Change([f_part])}, unchanged=before)
     return store.read("txns")
 
 
@@ -256,6 +256,7 @@ def delete_customers(store: Store, customer_ids: list[str] | DataFrame) -> DataF
     else:
         ids = customer_ids.select("customer_id")
     ids = ids.distinct()
+    before = {t: store.version(t) for t in ("customers", "accounts", "txns")}
     accounts = store.read("accounts")
     theirs = accounts.join(ids, "customer_id", "left_semi")
     used = store.read("txns").select("account_id").distinct()
@@ -268,8 +269,7 @@ def delete_customers(store: Store, customer_ids: list[str] | DataFrame) -> DataF
                                   store.read("customers").join(ids, "customer_id", "left_anti"))
         a_part = store.write_part("accounts", accounts.join(ids, "customer_id", "left_anti")
                                   .select(*columns("accounts")))
-        store.publish("customers", [c_part])
-        store.publish("accounts", [a_part])
+        store.publish_together({"customers": Change([c_part]), "accounts": Change([a_part])}, unchanged=before)
     return found
 
 

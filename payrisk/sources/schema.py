@@ -84,6 +84,8 @@ MONTHLY_SUMMARY = _struct(
     ("total_flagged_amount", T.DecimalType(25, 2)), ("average_risk_score", T.DecimalType(16, 2)),
 )
 
+ARRIVAL_ALERTS = _struct(("flag_id", _L), ("transaction_id", _S), ("rule_triggered", _S), ("risk_score", _I))
+
 BLOCKERS = _struct(("customer_id", _S), ("account_id", _L))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -97,6 +99,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "audit_log": AUDIT_LOG,
     "scan_log": SCAN_LOG,
     # Tables the jobs write besides the seven above.
+    "arrival_alerts": ARRIVAL_ALERTS,
     "txns_quarantine": VIOLATIONS,
     "violation_report": VIOLATIONS,
     "append_problems": VIOLATIONS,

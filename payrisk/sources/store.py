@@ -1,31 +1,56 @@
 """A folder of versioned Parquet tables with all-or-nothing publication.
 
-Each table is a list of Parquet directories ("parts").  A *version* names
-the parts that make up the table; readers always use the newest complete
-version.  Writers put new rows in a fresh part directory and only then
-publish a version that includes it, so a failed or half-written job leaves
-nothing visible, and readers never see a partial change.  An existing
-Parquet folder can be a table's first part, so a store can start from
-landed data without copying it.
-
-Version files are created with create-if-absent semantics, so two writers
-cannot publish the same version; the store otherwise assumes one writer per
-table at a time.  Paths go through Hadoop's FileSystem API and work the same
-on local disk, HDFS or an object store connector.
+Each table is a list of Parquet directories ("parts").  A *version* of the
+store names the parts of every table; readers use the newest one.  Writers
+put new rows in fresh part directories and only then publish a version that
+includes them, so a failed or half-written job leaves nothing visible, and a
+change to several tables shows in all of them at once or in none.  An
+existing Parquet folder can be a table's first part, so a store can start
+from landed data without copying it.
+
+A version file must not exist yet when it is written.  A writer that finds
+its number taken looks at the newer version and tries again; it gives up if
+a table it changes has changed meanwhile.  Paths go through Hadoop's
+FileSystem API and work the same on local disk, HDFS or an object store
+connector.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from payrisk.sources.schema import SCHEMAS
 
 
+PART_NAME = "part-[0-9a-f]{32}"
+PARTITIONED = "/partitioned/"
+PUBLISH_TRIES = 20
+
+
+class VersionTaken(RuntimeError):
+    """Another writer has published this version."""
+
+
+@dataclass(frozen=True)
+class Change:
+    """New content of a table: all of its parts.
+
+    With ``expected_version`` the change only holds if the table still has
+    that version; ``meta`` is stored with the new one.
+    """
+
+    parts: list[str]
+    partitioned_by: str | None = None
+    expected_version: int | None = None
+    meta: dict = field(default_factory=dict)
+
+
 class HadoopFiles:
     def __init__(self, spark: SparkSession):
         self.jvm = spark.sparkContext._jvm
@@ -50,13 +75,15 @@ class HadoopFiles:
 
     def write_new(self, p: str, text: str) -> None:
         """Write a file that must not exist yet: stage it, then rename into place."""
+        if self.exists(p):
+            raise VersionTaken(p)
         tmp = f"{p}.{uuid.uuid4().hex}.tmp"
         out = self.fs(tmp).create(self.path(tmp), False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
         if not self.fs(p).rename(self.path(tmp), self.path(p)):
             self.fs(tmp).delete(self.path(tmp), False)
-            raise RuntimeError(f"version file {p} already exists: concurrent publish")
+            raise VersionTaken(p)
 
     def read_text(self, p: str) -> str:
         stream = self.fs(p).open(self.path(p))
@@ -75,12 +102,16 @@ def shared_work_root(spark: SparkSession) -> str:
 
 
 class Store:
-    """Versioned tables under ``root``: ``root/<table>/_versions/<n>.json`` plus part folders."""
+    """Versioned tables under ``root``: ``root/_versions/<n>.json`` plus ``root/<table>/<part>`` folders.
+
+    A store lasts: opened again with the same ``root`` it has all its tables.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._fs = HadoopFiles(spark)
+        self._pinned: dict | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "store") -> "Store":
@@ -88,67 +119,95 @@ class Store:
         return cls(spark, f"{shared_work_root(spark)}/payrisk/{name}-{uuid.uuid4().hex[:12]}")
 
     # -- versions ------------------------------------------------------------------------
-    def _versions_dir(self, table: str) -> str:
-        return f"{self.root}/{table}/_versions"
-
-    def version(self, table: str) -> int:
-        names = [n for n in self._fs.list_names(self._versions_dir(table)) if n.endswith(".json")]
-        return max((int(n[:-5]) for n in names), default=0)
+    def _state(self) -> dict:
+        """The newest version: its number, its tables and how far jobs that run in steps have come."""
+        if self._pinned is not None:
+            return self._pinned
+        names = [n for n in self._fs.list_names(f"{self.root}/_versions") if n.endswith(".json")]
+        newest = max((int(n[:-5]) for n in names), default=0)
+        if not newest:
+            return {"version": 0, "tables": {}, "progress": {}}
+        return json.loads(self._fs.read_text(f"{self.root}/_versions/{newest}.json"))
+
+    def snapshot(self) -> "Store":
+        """This store as it is now: all tables are read from one version, whatever is published later."""
+        pinned = Store(self.spark, self.root)
+        pinned._pinned = self._state()
+        return pinned
 
     def manifest(self, table: str) -> dict:
-        v = self.version(table)
-        if v == 0:
-            return {"version": 0, "parts": [], "partitioned_by": None}
-        return json.loads(self._fs.read_text(f"{self._versions_dir(table)}/{v}.json"))
+        return self._state()["tables"].get(table, {"version": 0, "parts": [], "partitioned_by": None, "meta": {}})
+
+    def version(self, table: str) -> int:
+        return self.manifest(table)["version"]
 
     def has(self, table: str) -> bool:
         return self.version(table) > 0
 
+    def progress(self, job: str) -> int:
+        """The last step that ``job`` has published, -1 before the first."""
+        return self._state()["progress"].get(job, -1)
+
+    def publish_together(self, changes: dict[str, Change], *, step: tuple[str, int] | None = None,
+                         unchanged: dict[str, int] | None = None) -> None:
+        """Make all changes visible at once, if the tables in ``unchanged`` still have these versions.
+
+        ``step`` records that a job's numbered step is done.
+        """
+        expected = (unchanged or {}) | {t: c.expected_version for t, c in changes.items() if c.expected_version is not None}
+        self._fs.mkdirs(f"{self.root}/_versions")
+        for _ in range(PUBLISH_TRIES):
+            state = self._state()
+            tables = dict(state["tables"])
+            for table, version in expected.items():
+                current = tables.get(table, {"version": 0})["version"]
+                if version != current:
+                    raise RuntimeError(f"{table} changed during the job (version {current})")
+            for table, change in changes.items():
+                current = tables.get(table, {"version": 0})["version"]
+                tables[table] = {"version": current + 1, "parts": change.parts,
+                                 "partitioned_by": change.partitioned_by, "meta": change.meta}
+            number = state["version"] + 1
+            new = {"version": number, "tables": tables,
+                   "progress": state["progress"] | (dict([step]) if step else {})}
+            try:
+                self._fs.write_new(f"{self.root}/_versions/{number}.json", json.dumps(new))
+                return
+            except VersionTaken:
+                continue
+        raise RuntimeError(f"{self.root} is published to faster than this job can")
+
     def publish(self, table: str, parts: list[str], partitioned_by: str | None = None,
                 expected_version: int | None = None, meta: dict | None = None) -> int:
-        """Make ``parts`` the table's content in one step; returns the new version.
+        """Make ``parts`` the table's content in one step; returns the table's new version.
 
         ``meta`` is stored with the version (e.g. the stream batch that made it).
         """
-        current = self.version(table)
-        if expected_version is not None and current != expected_version:
-            raise RuntimeError(f"{table} changed during the job (version {current})")
-        nxt = current + 1
-        self._fs.mkdirs(self._versions_dir(table))
-        self._fs.write_new(f"{self._versions_dir(table)}/{nxt}.json",
-                           json.dumps({"version": nxt, "parts": parts,
-                                       "partitioned_by": partitioned_by, "meta": meta or {}}))
-        return nxt
+        self.publish_together({table: Change(parts, partitioned_by, expected_version, meta or {})})
+        return self.version(table)
 
     # -- reads ---------------------------------------------------------------------------
-    def read(self, table: str) -> DataFrame:
-        m = self.manifest(table)
+    def _read_parts(self, table: str, parts: list[str]) -> DataFrame:
+        """Rows of some parts, with the table's declared columns."""
         schema = SCHEMAS.get(table)
-        if not m["parts"]:
-            if schema is None:
-                raise KeyError(f"no table {table} in {self.root}")
-            return self.spark.createDataFrame([], schema)
-        partition = m.get("partitioned_by")
-        if partition:
-            # Each partitioned part is its own root: read them one by one.
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(T.StructType(
-                    schema.fields + [T.StructField(partition, T.DateType(), True)]))
-            frames = [reader.option("basePath", p).parquet(p) for p in m["parts"]]
-            df = frames[0]
-            for other in frames[1:]:
-                df = df.unionByName(other)
-        else:
-            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-            df = reader.parquet(*m["parts"])
-        if schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        return df
+        if schema is None:
+            return self.spark.read.parquet(*parts)
+        # One read takes either parts with folders for each date or parts without.
+        kinds = [[p for p in parts if (PARTITIONED in p) == kind] for kind in (True, False)]
+        frames = [self.spark.read.schema(schema).parquet(*own).select(*schema.fieldNames()) for own in kinds if own]
+        return reduce(DataFrame.unionAll, frames)
+
+    def read(self, table: str) -> DataFrame:
+        parts = self.manifest(table)["parts"]
+        if parts:
+            return self._read_parts(table, parts)
+        if table not in SCHEMAS:
+            raise KeyError(f"no table {table} in {self.root}")
+        return self.spark.createDataFrame([], SCHEMAS[table])
 
     # -- writes --------------------------------------------------------------------------
-    def new_part(self, table: str) -> str:
-        return f"{self.root}/{table}/part-{uuid.uuid4().hex}"
+    def new_part(self, table: str, partitioned: bool = False) -> str:
+        return f"{self.root}/{table}{PARTITIONED if partitioned else '/'}part-{uuid.uuid4().hex}"
 
     def seed(self, table: str, path: str) -> int:
         """Start ``table`` from an existing Parquet folder or file, without copying it."""
@@ -156,7 +215,7 @@ class Store:
 
     def write_part(self, table: str, df: DataFrame, partition_by: str | None = None) -> str:
         """Write ``df`` to a fresh part folder (not yet visible) and return its path."""
-        path = self.new_part(table)
+        path = self.new_part(table, partition_by is not None)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -180,9 +239,28 @@ class Store:
         return part
 
     def read_part(self, table: str, part: str) -> DataFrame:
-        schema = SCHEMAS.get(table)
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        df = reader.parquet(part)
-        if schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        return df
+        return self._read_parts(table, [part])
+
+    # -- changes to rows ------------------------------------------------------------------
+    def parts_without(self, table: str, keys: DataFrame, key: str) -> list[str]:
+        """Parts of ``table`` less the rows whose ``key`` is in ``keys``, not yet published.
+
+        Only parts that hold such rows are written again.
+        """
+        m = self.manifest(table)
+        if not m["parts"]:
+            return []
+        gone = keys.select(key).distinct()
+        held = (self.read(table).select(key, F.input_file_name().alias("file")).join(gone, key, "left_semi")
+                .select(F.regexp_extract("file", PART_NAME, 0).alias("part")).distinct().collect())
+        names = {row["part"] for row in held}
+        # A table's first part can be a folder from elsewhere, whose name has another form.
+        own = {p: p.rsplit("/", 1)[-1] if p.startswith(f"{self.root}/") else "" for p in m["parts"]}
+        touched = [p for p, name in own.items() if name in names]
+        if not touched:
+            return m["parts"]
+        left = self._read_parts(table, touched)
+        left = left.join(gone, key, "left_anti").select(*left.columns)
+        if m["partitioned_by"] == "txn_date":
+            left = left.withColumn("txn_date", F.to_date("txn_time"))
+        return [p for p in m["parts"] if p not in touched] + [self.write_part(table, left, m["partitioned_by"])]

@@ -6,12 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from payrisk.operators.accounts import audit_account_changes
+from payrisk.operators.accounts import audit_account_changes, update_accounts
 from payrisk.operators.arrival import arrival_check
 from payrisk.operators.feed import admitted_transactions
 from payrisk.operators.reports import monthly_fraud_summary
 from payrisk.plans import streams
 from payrisk.sources.schema import ACCOUNT_UPDATES, ACCOUNTS, CUSTOMERS
+from payrisk.sources.store import Store
 from payrisk.streaming import stateful
 from tests.builders import at, flags, merchants, txn, txns
 from tests.helpers import canon
@@ -139,3 +140,58 @@ def test_stateful_check_does_not_depend_on_the_state_span(spark, scratch, span_d
                                   lateness="2 days", span_days=span_days).awaitTermination()
     got = stateful.read_stateful_alerts(spark, f"{root}/alerts")
     assert canon(got.collect()) == canon(arrival_check(admitted_transactions(feed)).collect())
+
+
+def test_one_instant_split_over_two_batches_gives_the_batch_result(spark, scratch):
+    # Made-up rows: the sixth payment in ten minutes arrives with a seventh, in another file.
+    burst = [txn(f"b{k}", at(k), "10.00", received=at(k)) for k in range(5)]
+    together = [txn("x", at(5), "500.00", received=at(9)), txn("y", at(5.5), "900.00", received=at(9)),
+                txn("z", at(4.5), "9000.00", received=at(9))]
+    landing, root = f"{scratch}/landing", f"{scratch}/job"
+    feed = txns(spark, burst + together)
+    expected = canon(arrival_check(admitted_transactions(feed)).collect())
+    txns(spark, burst + together[:1]).coalesce(1).write.parquet(landing)
+    first = streams.run_fraud_check(spark, landing, root)
+    assert [r["transaction_id"] for r in first.collect()] == ["x"]
+    for row in together[1:]:
+        txns(spark, [row]).coalesce(1).write.mode("append").parquet(landing)
+    assert canon(streams.run_fraud_check(spark, landing, root).collect()) == expected
+    assert "x" not in str(expected) and expected
+    alerts = Store(spark, root).read("fraud_flags").collect()
+    assert sorted(r["transaction_id"] for r in alerts) == sorted(r[0] for r in expected)
+    assert len({r["flag_id"] for r in alerts}) == len(alerts)
+
+
+def test_scan_after_the_stream_raises_only_what_is_missing(spark, scratch):
+    feed = _feed(spark).unionByName(txns(spark, [txn(f"c{k}", at(k), "10.00", account=3, city=c, received=at(60 + k))
+                                                 for k, c in enumerate(["Pune"] * 6 + ["Delhi"])]))
+    landing, root = f"{scratch}/landing", f"{scratch}/store"
+    store = Store(spark, root)
+    store.append("merchants", merchants(spark))
+    store.append("fraud_flags", flags(spark, [(5, "a1-7", "X", 40, at(0), False, None)]))
+    _land(feed, "received_at", landing, [at(3), at(45)])
+    arrived = {tuple(r) for r in arrival_check(admitted_transactions(feed)).collect()}
+    added = streams.stream_then_scan(spark, landing, root, at(days=3)).collect()
+    assert {tuple(r)[:3] for r in added if r["source"] == "arrival"} == arrived
+    assert [(r["transaction_id"], r["source"]) for r in added if r["source"] != "arrival"] == [("c6", "scan")]
+    table = store.read("fraud_flags").collect()
+    assert len(table) == 1 + len(added) == len({r["flag_id"] for r in table})
+    assert streams.stream_then_scan(spark, landing, root, at(days=4)).count() == 0
+    assert store.read("fraud_flags").count() == len(table) and store.read("scan_log").count() == 2
+
+
+def test_an_old_account_change_that_arrives_late_corrects_audit_and_leaves_the_newer_state(spark, scratch):
+    def change(key, minute, balance):
+        return (key, 1, "c1", "savings", Decimal(balance), "INR", True, None, at(minute), "u")
+    changes = [change(1, 2, "20.00"), change(2, 10, "99.00"), change(3, 5, "50.00"), change(4, 5, "51.00"), change(5, 12, "7.00")]
+    accounts, customers = _accounts(spark), _customers(spark)
+    landing, root = f"{scratch}/updates", f"{scratch}/job"
+    from payrisk.streaming import audit
+    for k in (1, 2, 4, 5):
+        spark.createDataFrame(changes[:k] if k != 4 else changes[2:4], ACCOUNT_UPDATES).coalesce(1).write.mode("append").parquet(landing)
+        audit.start_account_audit(spark, landing, root, accounts, customers).awaitTermination()
+        seen = spark.createDataFrame(changes[:k], ACCOUNT_UPDATES)
+        assert canon(audit.read_audit(spark, root).collect()) == canon(audit_account_changes(accounts, seen, customers).collect())
+        assert canon(audit.read_accounts(spark, root, accounts).collect()) == canon(update_accounts(accounts, seen, customers).collect())
+    audit.audit_batch(spark.createDataFrame(changes, ACCOUNT_UPDATES), 0, root, accounts, customers)
+    assert audit.read_audit(spark, root).count() == 5
