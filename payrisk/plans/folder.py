@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import uuid
 
-from payrisk.operators import accounts, alerts, arrival, feed, integrity, lookups, reports, rules
+from payrisk.operators import accounts, alerts, arrival, feed, history, integrity, lookups, reports, rules
 from payrisk.plans import store_jobs
 from payrisk.sources.store import Store, shared_work_root
 from payrisk.sources.tables import Tables, load_table as read_table, table_path, use_utc
@@ -112,6 +112,12 @@ def new_fraud_flags(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.new_fraud_flags(scored, t.fraud_flags, feed_as_of(t.txns))
 
 
+def reconcile_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored alert against what scoring says now: understated, outdated or unfounded ones show."""
+    t = Tables(spark, folder)
+    return alerts.reconcile_alerts(t.fraud_flags, rules.score_transactions(t.txns, t.merchants))
+
+
 def threshold_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return rules.threshold_sensitivity(rules.score_transactions(t.txns, t.merchants),
@@ -222,6 +228,12 @@ def audit_account_changes(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.audit_account_changes(t.accounts, t.account_updates, t.customers)
 
 
+def account_state_at_transaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction with its account as it was at that time, for investigations."""
+    t = Tables(spark, folder)
+    return history.account_state_at_transaction(t.txns, t.accounts, t.account_updates, t.customers)
+
+
 # --- jobs that write: each runs on a fresh store started from the folder ---------------
 
 def _store(spark: SparkSession, folder: str, tables: list[str], name: str) -> Store:
@@ -256,6 +268,17 @@ def fraud_scan(spark: SparkSession, folder: str) -> DataFrame:
     return appended
 
 
+def backfill_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's alert history, built month by month in a store that has no alerts yet."""
+    return store_jobs.backfill_alerts(_store(spark, folder, ["txns", "merchants"], "backfill"))
+
+
+def recheck_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Check all arrivals again and add the alerts that were missed."""
+    store = _store(spark, folder, ["txns", "fraud_flags"], "recheck")
+    return store_jobs.recheck_arrivals(store, feed_as_of(store.read("txns")))
+
+
 def scan_log_entry(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, folder, SCAN_TABLES, "scan-log")
     store_jobs.fraud_scan(store, feed_as_of(store.read("txns")))

@@ -14,13 +14,16 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.operators import alerts, feed, integrity, reports, rules
+from payrisk.operators import alerts, arrival, feed, integrity, reports, rules
+from payrisk.operators.keys import assign_keys, max_key
 from payrisk.sources.schema import SCAN_LOG, columns
 from payrisk.sources.store import Change, Store
 
 SUMMARY_TABLE = "fraud_summary"
 VIOLATION_REPORT = "violation_report"
 QUARANTINE = "txns_quarantine"
+ALERT_THRESHOLD = 40
+BACKFILL = "backfill_alerts"
 
 
 def _now() -> dt.datetime:
@@ -41,6 +44,16 @@ def _append_flags(store: Store, new_flags: DataFrame) -> tuple[str | None, int]:
     return None, 0
 
 
+def _new_flags(store: Store, scored: DataFrame, flags: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Alert rows for scored transactions that lack one.
+
+    The few risky ones are written first: numbering the alerts reads them
+    twice, which would otherwise score the whole feed twice.
+    """
+    part = store.write_part("risky_txns", scored.where(F.col("total_risk_score") >= ALERT_THRESHOLD))
+    return alerts.new_fraud_flags(store.read_part("risky_txns", part), flags, as_of, threshold=ALERT_THRESHOLD)
+
+
 def risk_engine_flags(store: Store, as_of: dt.datetime,
                       params: rules.RuleParams = rules.DEFAULTS) -> DataFrame:
     """Score every admitted transaction and append alerts for new ones at 40 or more.
@@ -50,7 +63,7 @@ def risk_engine_flags(store: Store, as_of: dt.datetime,
     """
     txns, flags = store.read("txns"), store.read("fraud_flags")
     scored = rules.score_transactions(txns, store.read("merchants"), params)
-    part, _ = _append_flags(store, alerts.new_fraud_flags(scored, flags, as_of))
+    part, _ = _append_flags(store, _new_flags(store, scored, flags, as_of))
     return store.read_part("fraud_flags", part) if part else _empty(store, "fraud_flags")
 
 
@@ -75,7 +88,7 @@ def fraud_scan(store: Store, as_of: dt.datetime,
     start = _now()
     try:
         flags = store.read("fraud_flags")
-        new_flags = alerts.new_fraud_flags(scan_candidates_scores(store, params), flags, as_of)
+        new_flags = _new_flags(store, scan_candidates_scores(store, params), flags, as_of)
         m = store.manifest("fraud_flags")
         seen = Observation("scan")
         part = store.write_part("fraud_flags",
@@ -97,16 +110,88 @@ def fraud_scan(store: Store, as_of: dt.datetime,
     return appended, log
 
 
-def _append_scan_log(store: Store, log: dict) -> int:
-    last = (store.read("scan_log").agg(F.max("scan_id").alias("m")).first()["m"]
-            if store.has("scan_log") else None)
-    scan_id = (last or 0) + 1
+def _scan_log_row(store: Store, log: dict) -> tuple[int, DataFrame]:
+    """The next free ``scan_id`` and the log row that has it."""
+    scan_id = max_key(store.read("scan_log"), "scan_id") + 1
     row = [(scan_id, log["scan_start"], log["scan_end"], log["rows_inserted"], log["status"],
             log["error_message"])]
-    store.append("scan_log", store.spark.createDataFrame(row, SCAN_LOG).coalesce(1))
+    return scan_id, store.spark.createDataFrame(row, SCAN_LOG).coalesce(1)
+
+
+def _append_scan_log(store: Store, log: dict) -> int:
+    scan_id, row = _scan_log_row(store, log)
+    store.append("scan_log", row)
     return scan_id
 
 
+def _month_after(month: dt.datetime) -> dt.datetime:
+    return month.replace(year=month.year + month.month // 12, month=month.month % 12 + 1)
+
+
+def backfill_alerts(store: Store, *, last_month: dt.datetime | None = None) -> DataFrame:
+    """Build the alert history of the stored feed as monthly scans would have raised it.
+
+    For each UTC month with arrivals, in order, one scan scores what had arrived
+    by its end and alerts transactions at 40 or more that have no alert yet.
+    Scores depend on one account's rows only, so a scan leaves out accounts
+    without new arrivals: their scores are those of the month before.
+
+    A month's alerts, its log row and the fact that it is done are published
+    together.  Run again, after a stop or later, the job goes on with the first
+    month that isn't done; ``last_month`` ends it early.  Returns the alert table.
+    """
+    part = store.write_part("admitted_txns", feed.admitted_transactions(store.read("txns")).select(*columns("txns")))
+    admitted = store.read_part("admitted_txns", part)
+    # One row for each calendar month of the feed.
+    months = [r["month"] for r in admitted.select(F.date_trunc("month", "received_at").alias("month"))
+              .where("month is not null").distinct().orderBy("month").collect()]
+    for month in months:
+        number = month.year * 12 + month.month
+        if store.progress(BACKFILL) >= number:
+            continue
+        if last_month is not None and month > last_month:
+            break
+        start, end, now = _now(), _month_after(month), store.snapshot()
+        arrived = admitted.where(F.col("received_at") < F.lit(end))
+        active = arrived.where(F.col("received_at") >= F.lit(month)).select(F.col("account_id").alias("active")).distinct()
+        rows = arrived.join(active, F.col("account_id").eqNullSafe(F.col("active")), "left_semi")
+        scored = rules.score_admitted(rows, now.read("merchants"), hot=rules.hot_accounts(rows, rules.DEFAULTS))
+        seen = Observation(f"alerts-{number}")
+        raised = _new_flags(store, scored, now.read("fraud_flags"), end).observe(seen, F.count(F.lit(1)).alias("n"))
+        new = {"fraud_flags": store.write_part("fraud_flags", raised)}
+        log = {"scan_start": start, "scan_end": _now(), "rows_inserted": int(seen.get["n"]), "status": "SUCCESS",
+               "error_message": None}
+        new["scan_log"] = store.write_part("scan_log", _scan_log_row(now, log)[1])
+        store.publish_together({t: Change(now.manifest(t)["parts"] + [p], None, now.version(t)) for t, p in new.items()},
+                               step=(BACKFILL, number))
+    return store.read("fraud_flags")
+
+
+def recheck_arrivals(store: Store, as_of: dt.datetime, *, start: dt.datetime | None = None,
+                     end: dt.datetime | None = None) -> DataFrame:
+    """Repeat the on-arrival check for rows that arrived in ``[start, end)`` and add missing alerts.
+
+    All earlier arrivals are history, so adjoining windows find what one check
+    over both would.  Returns every alert found; ``already_alerted`` tells
+    whether its transaction had an alert before this run.
+    """
+    now = store.snapshot()
+    flags = now.read("fraud_flags")
+    had = flags.select("transaction_id", F.lit(True).alias("had")).distinct()
+    found = (arrival.arrival_check(feed.admitted_transactions(now.read("txns")), checked_from=start, checked_to=end)
+             .join(had, "transaction_id", "left")
+             .withColumn("already_alerted", F.coalesce("had", F.lit(False))))
+    part = store.write_part("rechecked_arrivals", found.select(*columns("rechecked_arrivals")))
+    found = store.read_part("rechecked_arrivals", part)
+    missing = found.where("not already_alerted").drop("already_alerted").withColumns(
+        {"flagged_at": F.lit(as_of), "reviewed": F.lit(False), "reviewer_notes": F.lit(None).cast("string")})
+    if not missing.isEmpty():
+        added = store.write_part("fraud_flags", assign_keys(missing, "fraud_flags", flags))
+        m = now.manifest("fraud_flags")
+        store.publish("fraud_flags", m["parts"] + [added], m["partitioned_by"], expected_version=m["version"])
+    return found
+
+
 def _empty(store: Store, table: str) -> DataFrame:
     from payrisk.sources.schema import SCHEMAS
     return store.spark.createDataFrame([], SCHEMAS[table])

@@ -86,6 +86,10 @@ MONTHLY_SUMMARY = _struct(
 
 ARRIVAL_ALERTS = _struct(("flag_id", _L), ("transaction_id", _S), ("rule_triggered", _S), ("risk_score", _I))
 
+RECHECKED_ARRIVALS = _struct(("transaction_id", _S), ("rule_triggered", _S), ("risk_score", _I), ("already_alerted", _B))
+
+SCORED = _struct(("transaction_id", _S), ("account_id", _L), ("total_risk_score", _I), ("rules_triggered", _S))
+
 BLOCKERS = _struct(("customer_id", _S), ("account_id", _L))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -100,6 +104,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "scan_log": SCAN_LOG,
     # Tables the jobs write besides the seven above.
     "arrival_alerts": ARRIVAL_ALERTS,
+    "rechecked_arrivals": RECHECKED_ARRIVALS,
+    "admitted_txns": TXNS,
+    "risky_txns": SCORED,
     "txns_quarantine": VIOLATIONS,
     "violation_report": VIOLATIONS,
     "append_problems": VIOLATIONS,
