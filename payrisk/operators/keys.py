@@ -28,6 +28,7 @@ DEFAULTS = {
     "merchants": {"is_flagged": "false"},
     "txns": {"currency": "INR", "txn_time": "as_of"},
     "fraud_flags": {"flagged_at": "as_of", "reviewed": "false"},
+    "audit_log": {"changed_at": "as_of"},
 }
 
 

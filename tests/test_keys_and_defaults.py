@@ -68,3 +68,9 @@ def test_addresses_and_ids_are_told_from_near_misses():
         assert bool(address.match(text)) == valid, text
     known = "0" * 8 + "-0000-0000-0000-" + "0" * 12
     assert key.match(known) and not key.match(known + "\n")
+
+
+def test_audit_rows_get_the_time_and_user_of_the_job(spark):
+    when = dt.datetime(2026, 1, 2)
+    row = apply_defaults(spark.range(1).select(F.col("id").alias("update_id")), "audit_log", when, user="ana").first()
+    assert (row["changed_at"], row["changed_by"]) == (when, "ana")
