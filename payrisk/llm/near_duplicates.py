@@ -25,7 +25,6 @@ WIDTH = 5
 SIMILAR_PERCENT = 75
 BANDS = 28
 ROWS = 4
-CIRCLE = 1 << 18
 SKETCH = "doc_id bigint, n_shingles bigint, set_hash binary, bands array<bigint>"
 
 
@@ -40,17 +39,30 @@ def shingle_set(hashes: np.ndarray) -> np.ndarray:
     return ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))] if len(ordered) else ordered
 
 
+def permute(places: np.ndarray) -> np.ndarray:
+    """A fixed permutation of all 32-bit numbers: each step can be undone, so no two places meet."""
+    places = places ^ (places >> np.uint32(16))
+    for factor, shift in ((0x9E3779B1, 15), (0x85EBCA77, 16)):
+        places *= np.uint32(factor)
+        places ^= places >> np.uint32(shift)
+    return places
+
+
 class CirculantMinHash:
-    def __init__(self, coordinates: int, circle: int = CIRCLE, seed: int = 1):
-        permutation = np.random.default_rng(seed).permutation(circle).astype(np.uint32)
-        self.circle, self.coordinates = circle, coordinates
-        self.unrolled = np.concatenate((permutation, permutation[:coordinates]))
+    """Signatures over a circle of 2**32 places, so that even texts of millions of words rarely agree by chance.
+
+    A shingle's hash is its place on the circle (the first permutation).  The
+    second one is computed, not stored; coordinate k reads it k places on.
+    """
+
+    def __init__(self, coordinates: int):
+        self.coordinates = coordinates
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """A row of coordinates for each non-empty set of hashes."""
         starts = np.cumsum([0, *map(len, sets[:-1])])
-        places = (np.concatenate(sets) & np.uint64(self.circle - 1)).astype(np.int64)
-        return np.stack([np.minimum.reduceat(self.unrolled[k:k + self.circle].take(places), starts)
+        places = np.concatenate(sets).astype(np.uint32)
+        return np.stack([np.minimum.reduceat(permute(places + np.uint32(k)), starts)
                          for k in range(self.coordinates)], axis=1)
 
 
