@@ -273,6 +273,10 @@ def backfill_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return store_jobs.backfill_alerts(_store(spark, folder, ["txns", "merchants"], "backfill"))
 
 
+def alert_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return store_jobs.group_alerts_into_cases(_store(spark, folder, ["txns", "fraud_flags"], "cases"))
+
+
 def recheck_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Check all arrivals again and add the alerts that were missed."""
     store = _store(spark, folder, ["txns", "fraud_flags"], "recheck")

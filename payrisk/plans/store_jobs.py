@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.operators import alerts, arrival, feed, integrity, reports, rules
+from payrisk.operators import alerts, arrival, cases, feed, integrity, reports, rules
 from payrisk.operators.keys import assign_keys, max_key
 from payrisk.sources.schema import SCAN_LOG, columns
 from payrisk.sources.store import Change, Store
@@ -24,6 +24,8 @@ VIOLATION_REPORT = "violation_report"
 QUARANTINE = "txns_quarantine"
 ALERT_THRESHOLD = 40
 BACKFILL = "backfill_alerts"
+CASES = "alert_cases"
+CASE_MEMBERS = "alert_case_members"
 
 
 def _now() -> dt.datetime:
@@ -210,6 +212,19 @@ def rescan_after_review(store: Store, as_of: dt.datetime) -> tuple[DataFrame, di
     return fraud_scan(store, as_of)
 
 
+def group_alerts_into_cases(store: Store) -> DataFrame:
+    """Write which case each alert belongs to, and the cases; readers see both new or both old.
+
+    Returns the cases.
+    """
+    now = store.snapshot()
+    members = store.write_part(CASE_MEMBERS, cases.alerts_with_case(now.read("fraud_flags"), now.read("txns")))
+    found = store.write_part(CASES, cases.alert_cases(store.read_part(CASE_MEMBERS, members)))
+    store.publish_together({CASE_MEMBERS: Change([members]), CASES: Change([found])},
+                           unchanged={t: now.version(t) for t in ("fraud_flags", "txns")})
+    return store.read_part(CASES, found)
+
+
 # --- summary table -----------------------------------------------------------------------
 
 def refresh_fraud_summary(store: Store) -> DataFrame:
