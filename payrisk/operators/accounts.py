@@ -76,3 +76,10 @@ def audit_account_changes(accounts: DataFrame, updates: DataFrame,
                     F.lit("UPDATE").alias("operation"),
                     F.col("account_id").cast("string").alias("record_id"),
                     "changed_at", "changed_by", "old_data", "new_data"))
+
+
+def suspensions(accounts: DataFrame, profile: DataFrame) -> DataFrame:
+    """Accounts of customers profiled as HIGH risk that are not inactive yet, as they are now."""
+    risky = profile.where(F.col("risk_level") == "HIGH").select("customer_id")
+    return (accounts.where(F.coalesce("is_active", F.lit(True))).join(risky, "customer_id", "left_semi")
+            .select(*ACCOUNT_COLUMNS))

@@ -277,6 +277,12 @@ def alert_cases(spark: SparkSession, folder: str) -> DataFrame:
     return store_jobs.group_alerts_into_cases(_store(spark, folder, ["txns", "fraud_flags"], "cases"))
 
 
+def suspend_high_risk_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Suspend as of the feed's end."""
+    store = _store(spark, folder, ["customers", "accounts", "txns", "fraud_flags"], "suspend")
+    return store_jobs.suspend_high_risk_accounts(store, feed_as_of(store.read("txns")))
+
+
 def recheck_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Check all arrivals again and add the alerts that were missed."""
     store = _store(spark, folder, ["txns", "fraud_flags"], "recheck")

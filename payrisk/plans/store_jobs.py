@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.operators import alerts, arrival, cases, feed, integrity, reports, rules
-from payrisk.operators.keys import assign_keys, max_key
+from payrisk.operators import accounts, alerts, arrival, cases, feed, integrity, reports, rules
+from payrisk.operators.keys import assign_keys, max_key, sequence_numbers
 from payrisk.sources.schema import SCAN_LOG, columns
 from payrisk.sources.store import Change, Store
 
@@ -225,6 +225,39 @@ def group_alerts_into_cases(store: Store) -> DataFrame:
     return store.read_part(CASES, found)
 
 
+# --- accounts ------------------------------------------------------------------------------
+
+def suspend_high_risk_accounts(store: Store, as_of: dt.datetime) -> DataFrame:
+    """Deactivate the accounts of customers profiled as HIGH risk, with an audit row for each.
+
+    Each change is also stored as an account update, so that an older update
+    that arrives late does not undo it.  Changes made here are numbered
+    downwards from -1, apart from the ids of arriving updates.  Accounts,
+    updates and audit rows are published together.  Returns the new audit
+    rows; a second run finds nothing to change.
+    """
+    now = store.snapshot()
+    profile = reports.customer_risk_profile(*(now.read(t) for t in ("customers", "accounts", "txns", "fraud_flags")))
+    found = store.write_part("suspended_accounts", accounts.suspensions(now.read("accounts"), profile))
+    suspended = store.read_part("suspended_accounts", found)
+    used = now.read("audit_log").select("update_id").unionAll(now.read("account_updates").select("update_id"))
+    lowest = min(0, used.agg(F.min("update_id")).first()[0] or 0)
+    changes = (sequence_numbers(suspended, "number")
+               .withColumn("old_data", accounts.account_image()).withColumn("is_active", F.lit(False))
+               .withColumns({"new_data": accounts.account_image(), "update_id": F.lit(lowest) - F.col("number"),
+                             "table_name": F.lit("accounts"), "operation": F.lit("UPDATE"),
+                             "record_id": F.col("account_id").cast("string"),
+                             "changed_at": F.lit(as_of).cast("timestamp"), "changed_by": F.current_user()}))
+    parts = {t: store.write_part(t, changes.select(*columns(t))) for t in ("accounts", "account_updates", "audit_log")}
+    logged = store.read_part("audit_log", parts["audit_log"])
+    if not logged.isEmpty():
+        kept = {t: now.manifest(t)["parts"] for t in ("account_updates", "audit_log")}
+        kept["accounts"] = now.parts_without("accounts", suspended, "account_id")
+        store.publish_together({t: Change(kept[t] + [p], None, now.version(t)) for t, p in parts.items()},
+                               unchanged={t: now.version(t) for t in ("customers", "txns", "fraud_flags")})
+    return logged.withColumnRenamed("update_id", "log_id")
+
+
 # --- summary table -----------------------------------------------------------------------
 
 def refresh_fraud_summary(store: Store) -> DataFrame:
