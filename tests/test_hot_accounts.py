@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payrisk.functions.columns import HOUR, MINUTE
-from payrisk.operators import arrival, rules
+from payrisk.operators import arrival, rules, sliced
 from payrisk.operators.feed import admitted_transactions
 from payrisk.sources.tables import Tables
 from tests.builders import at, merchants, txn, txns
@@ -49,6 +49,15 @@ def test_split_equals_per_account_windows_on_the_feed(spark, data_dir):
     assert canon(split.collect()) == canon(normal.collect())
 
 
+def test_no_shuffle_brings_a_hot_account_into_one_task(spark):
+    admitted = admitted_transactions(txns(spark, [txn(f"t{k}", at(hours=k)) for k in range(50)]))
+    rows = (admitted.withColumn("_at_flagged", F.lit(False)).withColumn("_us", F.unix_micros("txn_time"))
+            .withColumn("_is_round", F.lit(False)))
+    plan = sliced.sliced_features(rows, ALL_HOT)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_cell" in plan
+    assert "hashpartitioning(account_id" not in plan
+
+
 def test_scores_do_not_change_when_accounts_are_hot(spark, data_dir):
     t = Tables(spark, f"{data_dir}/sf0.001")
     normal = rules.score_transactions(t.txns, t.merchants)
