@@ -1,5 +1,6 @@
 """Rule boundaries: thresholds, ties, nulls and frame edges on hand-made rows."""
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -177,3 +178,25 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = rules.score_transactions(df.repartition(1), merchants(spark)).collect()
     b = rules.score_transactions(df.repartition(13, "transaction_id"), merchants(spark)).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_rescoring_reads_only_the_history_that_rules_look_back_on(spark, monkeypatch):
+    old = [txn(f"o{k:03d}", at(hours=k), "10.00") for k in range(100)]
+    later = [txn("later", at(days=90, hours=1), "15000.00"), txn("other", at(days=90), "15000.00", account=2)]
+    late = [txn("late", at(days=80), "9000.00", received=at(days=91))]
+    feed = txns(spark, old + later + late)
+    read = []
+    scores = rules.rule_scores_of
+
+    def counted(rows, *args, **kwargs):
+        read.append(rows.count())
+        return scores(rows, *args, **kwargs)
+
+    monkeypatch.setattr(rules, "rule_scores_of", counted)
+    new = feed.where("transaction_id = 'late'")
+    for params in (rules.DEFAULTS, dataclasses.replace(rules.DEFAULTS, hot_account_rows=50)):
+        got = {r["transaction_id"]: r["total_risk_score"]
+               for r in rules.score_changed(feed, new, merchants(spark), 1, params).collect()}
+        full = {r["transaction_id"]: r["total_risk_score"] for r in rules.score_transactions(feed, merchants(spark)).collect()}
+        assert got == {t: full[t] for t in ("late", "later") if full[t] > 0} and got
+    assert read[0] == read[2] == 32
