@@ -58,6 +58,15 @@ def test_no_shuffle_brings_a_hot_account_into_one_task(spark):
     assert "hashpartitioning(account_id" not in plan
 
 
+def test_a_hot_account_is_windowed_in_many_tasks_however_small_its_rows_are(spark):
+    admitted = admitted_transactions(txns(spark, [txn(f"t{k}", at(hours=k)) for k in range(200)]))
+    rows = (admitted.withColumn("_at_flagged", F.lit(False)).withColumn("_us", F.unix_micros("txn_time"))
+            .withColumn("_is_round", F.lit(False)))
+    found = sliced.sliced_features(rows, ALL_HOT).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(r["count"] for r in found) == 200
+
+
 def test_scores_do_not_change_when_accounts_are_hot(spark, data_dir):
     t = Tables(spark, f"{data_dir}/sf0.001")
     normal = rules.score_transactions(t.txns, t.merchants)
