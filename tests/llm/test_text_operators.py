@@ -111,6 +111,17 @@ def test_shared_passages_are_found_and_clean_documents_are_not(spark):
     assert all(r.first_word <= 92 and r.end_word >= 158 for r in got)
 
 
+def test_every_partner_that_shares_a_passage_is_found(spark):
+    # Invented texts: 1 to 4 hold one passage, 3 and 4 also what follows it, 5 equals 2.
+    same, rest = words(1, 60, 99999), words(2, 60, 99999)
+    own = [words(10 + k, 30, 99999) for k in range(4)]
+    texts = [own[0] + same, own[1] + same, own[2] + same + rest, own[3] + same + rest, own[1] + same]
+    rows = passages.shared_passages(documents(spark, [(k, " ".join(t)) for k, t in enumerate(texts, 1)])).collect()
+    different = {(x, y) for x in range(1, 5) for y in range(1, 5) if x != y}
+    assert {(r.doc_id, r.other_doc) for r in rows} == different | {(2, 5)} | {(5, y) for y in range(1, 5)}
+    assert max(r.end_word - r.first_word for r in rows if r.doc_id == 4) >= 120
+
+
 def test_passages_made_of_frequent_lines_are_found_in_any_two_documents(spark):
     line = [words(k, 30, 99999) for k in range(6)]
     both = [line[i] + line[j] for i in range(6) for j in range(6) if i != j]
