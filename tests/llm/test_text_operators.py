@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from payrisk.llm import chats, fingerprints, lines, packing, passages, sharding, url_rules
+from payrisk.llm import chats, fingerprints, lines, near_duplicates, packing, passages, sharding, url_rules
 from payrisk.llm.decontamination import find_benchmark_text, remove_benchmark_text
 from payrisk.llm.near_duplicates import CirculantMinHash, band_hashes, near_duplicate_groups
 from payrisk.llm.quality import score_quality
@@ -83,6 +83,25 @@ def test_near_duplicates_match_brute_force(spark):
     assert len(got) == len(sets)
 
 
+def test_far_variants_of_one_text_are_not_compared_in_full(spark, monkeypatch):
+    # Invented texts: each variant replaces a tenth of one text's words and has one near copy.
+    base, texts = words(1, 200, 99999), []
+    for k in range(120):
+        changed = set(random.Random(k).sample(range(200), 20))
+        own = [f"v{k}w{i}" if i in changed else w for i, w in enumerate(base)]
+        texts += [(k, " ".join(own)), (1000 + k, " ".join([*own[:-1], "end"]))]
+    compared, compare = [], near_duplicates.compare_pairs
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return compare(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "compare_pairs", counting)
+    got = near_duplicate_groups(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {d: d % 1000 for d, _ in texts}
+    assert sum(compared) < 4 * len(texts)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [])
     assert near_duplicate_groups(none).isEmpty()
